@@ -65,11 +65,12 @@ def _cy_sql(y: str, s: float) -> str:
     return f"CAST(floor(({y} + 90.0D) / {s!r}D) AS BIGINT)"
 
 
-def _block_cells_sql(cx: str, cy: str, r: int, g: dict | None, nx: int) -> str:
+def _block_cells_sql(cx: str, cy: str, r: int, nx: int, clip: bool = True) -> str:
     """SQL for ``array<struct<bx, by>>``: cells within ``r`` of (cx, cy), x wrapped.
 
-    When the destination extent ``g`` is given, cells outside it (which hold no
-    destinations) are left out, so wide searches stay bounded by the extent.
+    With ``clip``, cells outside the destination extent of the origin's group
+    (columns ``_gx0, _gx1, _gy0, _gy1``), which hold no destinations, are left
+    out, so wide searches stay bounded by that extent.
     """
     d, x, bx, by = G._v("d"), G._v("x"), G._v("bx"), G._v("by")
     if 2 * r + 1 >= nx:
@@ -77,11 +78,10 @@ def _block_cells_sql(cx: str, cy: str, r: int, g: dict | None, nx: int) -> str:
     else:
         xs = f"transform(sequence({-r}, {r}), {d} -> pmod({cx} + {d}, {nx}L))"
     lo, hi = f"({cy} - {r})", f"({cy} + {r})"
-    if g is not None:
-        if g["min_cx"] <= g["max_cx"]:
-            xs = f"filter({xs}, {x} -> {x} >= {g['min_cx']} AND {x} <= {g['max_cx']})"
-        lo = f"greatest({lo}, {g['min_cy']}L)"
-        hi = f"least({hi}, {g['max_cy']}L)"
+    if clip:
+        xs = f"filter({xs}, {x} -> {x} >= _gx0 AND {x} <= _gx1)"
+        lo = f"greatest({lo}, _gy0)"
+        hi = f"least({hi}, _gy1)"
     ys = f"CASE WHEN {lo} <= {hi} THEN sequence({lo}, {hi}) ELSE array() END"
     return (f"flatten(transform({xs}, {bx} -> transform({ys}, {by} -> "
             f"named_struct('bx', CAST({bx} AS BIGINT), 'by', CAST({by} AS BIGINT)))))")
@@ -104,41 +104,44 @@ def _outside_bound_sql(lon: str, lat: str, cx: str, cy: str, r: int, g: dict) ->
     return f"least({b_lat}, {b_lon})"
 
 
-def _covers_all_sql(cx: str, cy: str, r: int, g: dict) -> str:
-    y_ok = f"({cy} - {r} <= {g['min_cy']} AND {cy} + {r} >= {g['max_cy']})"
-    if 2 * r + 1 >= g["nx"]:
+def _covers_all_sql(cx: str, cy: str, r: int, nx: int) -> str:
+    """The block of radius r covers the destination extent of the origin's group."""
+    y_ok = f"({cy} - {r} <= _gy0 AND {cy} + {r} >= _gy1)"
+    if 2 * r + 1 >= nx:
         return y_ok
-    if g["min_cx"] > g["max_cx"]:
-        return "false"
-    return f"({y_ok} AND {cx} - {r} <= {g['min_cx']} AND {cx} + {r} >= {g['max_cx']})"
+    return f"({y_ok} AND {cx} - {r} <= _gx0 AND {cx} + {r} >= _gx1)"
 
 
 def knn(origins: DataFrame, dests: DataFrame, k: int, origin_id: str = "origin_id",
         dest_id: str = "dest_id", origin_geom: str = "geom", dest_geom: str = "geom",
         dest_payload: list[str] | None = None, exclude_same_id: bool = False,
-        start_radius: int = 1) -> DataFrame:
+        start_radius: int = 1, group: str | None = None) -> DataFrame:
     """k nearest destinations per origin.
 
     Returns ``(origin_id, rank, dest_id, *dest_payload, distance_m)`` with rank
     1..min(k, #destinations). Origins or destinations with a null point are
     ignored. ``exclude_same_id`` drops pairs whose ids are equal (self-pairs when
-    a layer is ranked against itself).
+    a layer is ranked against itself). With ``group``, both sides carry that
+    column and an origin is ranked only against destinations of its own group
+    (for example, per area of interest); the output then starts with ``group``.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     payload = list(dest_payload or [])
+    gsel = [F.col(group).alias("_grp")] if group else [F.lit(0).alias("_grp")]
     d = dests.where(F.col(dest_geom).isNotNull()).select(
-        F.col(dest_id).alias("_did"), F.col(dest_geom).alias("_dg"), *payload)
+        F.col(dest_id).alias("_did"), F.col(dest_geom).alias("_dg"), *payload,
+        gsel[0].alias("_dgrp") if group else F.lit(0).alias("_dgrp"))
     d = d.persist()
     g = _grid_params(d, k + (1 if exclude_same_id else 0), "_dg")
-    out_cols = [F.col("_oid").alias(origin_id), F.col("_rank").cast("int").alias("rank"),
+    out_cols = ([F.col("_grp").alias(group)] if group else []) + [F.col("_oid").alias(origin_id), F.col("_rank").cast("int").alias("rank"),
                 F.col("_did").alias(dest_id), *[F.col(p) for p in payload],
                 F.col("_dist").alias("distance_m")]
     o = origins.where(F.col(origin_geom).isNotNull()).select(
-        F.col(origin_id).alias("_oid"), F.col(origin_geom).alias("_og"))
+        F.col(origin_id).alias("_oid"), F.col(origin_geom).alias("_og"), *gsel)
     if g is None:
         return o.join(d, F.lit(False), "inner").select(
-            F.col("_oid"), F.lit(1).alias("_rank"), F.col("_did"), *payload,
+            "_grp", F.col("_oid"), F.lit(1).alias("_rank"), F.col("_did"), *payload,
             F.lit(0.0).alias("_dist")).select(*out_cols)
     s, nx = g["s"], g["nx"]
     # Both sides are read once per search round; keep them instead of
@@ -146,31 +149,38 @@ def knn(origins: DataFrame, dests: DataFrame, k: int, origin_id: str = "origin_i
     d = (d.withColumn("_cx", F.expr(_cx_sql("_dg.x", s, nx)))
           .withColumn("_cy", F.expr(_cy_sql("_dg.y", s))).persist())
     o = (o.withColumn("_ocx", F.expr(_cx_sql("_og.x", s, nx)))
-          .withColumn("_ocy", F.expr(_cy_sql("_og.y", s))).persist())
+          .withColumn("_ocy", F.expr(_cy_sql("_og.y", s))))
+
+    # Destination extent per group, in cell units; a few numbers per group.
+    ext = d.groupBy(F.col("_dgrp").alias("_grp")).agg(
+        F.min("_cx").alias("_gx0"), F.max("_cx").alias("_gx1"),
+        F.min("_cy").alias("_gy0"), F.max("_cy").alias("_gy1"))
+    o = o.join(ext, "_grp", "inner").persist()
 
     results: list[DataFrame] = []
     pending = o
     r = max(1, int(start_radius))
     while True:
-        probe = pending.select("*", F.expr(f"explode({_block_cells_sql('_ocx', '_ocy', r, g, nx)}) AS _b"))
-        cand = probe.join(d, (F.col("_b.bx") == F.col("_cx")) & (F.col("_b.by") == F.col("_cy")), "inner")
+        probe = pending.select("*", F.expr(f"explode({_block_cells_sql('_ocx', '_ocy', r, nx)}) AS _b"))
+        cand = probe.join(d, (F.col("_b.bx") == F.col("_cx")) & (F.col("_b.by") == F.col("_cy"))
+                          & (F.col("_grp") == F.col("_dgrp")), "inner")
         if exclude_same_id:
             cand = cand.where(F.col("_oid") != F.col("_did"))
         cand = cand.withColumn("_dist", G.haversine_m("_og", "_dg"))
-        w = Window.partitionBy("_oid").orderBy(F.col("_dist"), F.col("_did"))
+        w = Window.partitionBy("_grp", "_oid").orderBy(F.col("_dist"), F.col("_did"))
         top = cand.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k)
-        wo = Window.partitionBy("_oid")
+        wo = Window.partitionBy("_grp", "_oid")
         top = (top.withColumn("_cnt", F.count(F.lit(1)).over(wo))
                   .withColumn("_kth", F.max("_dist").over(wo)))
-        covered = F.expr(_covers_all_sql("_ocx", "_ocy", r, g))
+        covered = F.expr(_covers_all_sql("_ocx", "_ocy", r, nx))
         bound = _outside_bound_sql("_og.x", "_og.y", "_ocx", "_ocy", r, g)
         done = covered | F.expr(f"_cnt >= {k} AND _kth < {bound}")
-        top = top.withColumn("_done", done).persist()
+        top = top.withColumn("_done", done).drop("_gx0", "_gx1", "_gy0", "_gy1").persist()
         results.append(top.where("_done"))
-        finished = top.where("_done").select("_oid").distinct()
+        finished = top.where("_done").select("_grp", "_oid").distinct()
         # Origins whose block covers every destination cell are done even with
         # no candidate (e.g. nothing but themselves to rank against).
-        pending = pending.where(~covered).join(finished, "_oid", "left_anti")
+        pending = pending.where(~covered).join(finished, ["_grp", "_oid"], "left_anti")
         if _covers_all_everywhere(r, g) or pending.isEmpty():
             break
         r *= 2
@@ -206,7 +216,7 @@ def within_radius(origins: DataFrame, dests: DataFrame, radius_m: float,
         F.col(dest_id).alias("_did"), F.col(dest_geom).alias("_dg"))
     d = d.withColumn("_cx", F.expr(_cx_sql("_dg.x", s, nx))).withColumn("_cy", F.expr(_cy_sql("_dg.y", s)))
     o = o.withColumn("_ocx", F.expr(_cx_sql("_og.x", s, nx))).withColumn("_ocy", F.expr(_cy_sql("_og.y", s)))
-    probe = o.select("*", F.expr(f"explode({_block_cells_sql('_ocx', '_ocy', 1, None, nx)}) AS _b"))
+    probe = o.select("*", F.expr(f"explode({_block_cells_sql('_ocx', '_ocy', 1, nx, clip=False)}) AS _b"))
     cand = probe.join(d, (F.col("_b.bx") == F.col("_cx")) & (F.col("_b.by") == F.col("_cy")), "inner")
     cand = cand.withColumn("_dist", G.haversine_m("_og", "_dg"))
     return cand.where(F.col("_dist") <= radius_m).select(
