@@ -21,9 +21,14 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "sitefeatures") -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+                  app_name: str = "sitefeatures", driver_memory: str = "16g") -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    ``driver_memory`` only matters in local mode, where the driver JVM also
+    runs the tasks.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
+    builder = builder.config("spark.driver.memory", driver_memory)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
