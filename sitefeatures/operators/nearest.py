@@ -45,7 +45,8 @@ def _grid_params(dests: DataFrame, k: int, geom: str) -> dict | None:
     w = max(row["maxx"] - row["minx"], 1e-6)
     h = max(row["maxy"] - row["miny"], 1e-6)
     side = math.sqrt(w * h * max(k, 1) / n)
-    side = min(max(side, 1e-4), 45.0)
+    # A long, thin extent must not make the grid finer than 1/512 of its span.
+    side = min(max(side, 1e-4, max(w, h) / 512.0), 45.0)
     nx = max(1, int(math.ceil(360.0 / side)))
     s = 360.0 / nx
     return {
