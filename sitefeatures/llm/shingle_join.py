@@ -18,8 +18,6 @@ rows with the same result. Links are exact but for collisions of 64-bit hashes.
 from __future__ import annotations
 
 import heapq
-from bisect import bisect_left
-from collections.abc import Iterator
 from itertools import groupby
 
 import numpy as np
@@ -34,7 +32,7 @@ from sitefeatures.session import ensure_checkpoint_dir
 
 TILE_SHINGLES = 300_000     # shingles of one tile of a block, about
 BROADCAST_ROWS = 500_000    # candidate ids, of 24 bytes each, that may be broadcast
-SKIP = 0.01                 # weight of list length in the number of lists to probe
+SKIP = 0.001                # weight of list length in the number of lists to probe
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -142,38 +140,75 @@ class Links:
         self.parent[max(a, b)] = min(a, b)
 
 
-def t_occurrence(lists: list[list[int]], needed: int) -> Iterator[tuple[int, int]]:
-    """``(member, number of lists it is on)`` for all members on at least ``needed`` lists."""
-    lists = sorted(lists, key=len)
-    if len(lists) < needed:
-        return
-    long = min(needed - 1, int(needed / (SKIP * np.log2(len(lists[-1]) + 1) + 1)))
-    short, probed = lists[:len(lists) - long], lists[len(lists) - long:]
-    for member, run in groupby(heapq.merge(*short)):
-        count = sum(1 for _ in run)
-        if count + long < needed:
-            continue
-        for left, entries in enumerate(probed):
-            if count + long - left < needed:
-                break
-            at = bisect_left(entries, member)
-            count += at < len(entries) and entries[at] == member
-        if count >= needed:
-            yield member, count
+class InvertedLists:
+    """For every shingle, the ascending numbers of the sets that hold it."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.ends = np.cumsum([0, *map(len, sets)])
+        shingle = np.concatenate(sets)
+        order = np.argsort(shingle, kind="stable")
+        self.members = np.repeat(np.arange(len(sets)), np.diff(self.ends))[order]
+        self.place = np.empty(len(order), np.int64)
+        self.place[order] = np.arange(len(order))
+        ordered = shingle[order]
+        opens = np.r_[True, ordered[1:] != ordered[:-1]]
+        self.start = np.maximum.accumulate(np.where(opens, np.arange(len(order)), 0))
+
+    def before(self, own: int) -> list[np.ndarray]:
+        """The lists of one set's shingles, shortest first, up to the sets before it."""
+        at = self.place[self.ends[own]:self.ends[own + 1]]
+        start = self.start[at]
+        used = np.flatnonzero(at > start)
+        used = used[np.argsort((at - start)[used], kind="stable")]
+        return [self.members[a:b] for a, b in zip(start[used].tolist(), at[used].tolist())]
+
+
+def merge_short(lists: list[np.ndarray], needed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Members on at least ``needed`` lists with their counts, most frequent first."""
+    runs = ((member, sum(1 for _ in run))
+            for member, run in groupby(heapq.merge(*[x.tolist() for x in lists])))
+    found = np.array([r for r in runs if r[1] >= needed], np.int64).reshape(-1, 2)
+    found = found[np.argsort(-found[:, 1], kind="stable")]
+    return found[:, 0], found[:, 1]
+
+
+def probe_long(lists: list[np.ndarray], members: np.ndarray, counts: np.ndarray,
+               needed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Add each member's occurrences on long lists; members that cannot reach ``needed`` go."""
+    for left, entries in zip(range(len(lists), 0, -1), lists):
+        alive = counts + left >= needed
+        if not alive.all():
+            members, counts = members[alive], counts[alive]
+        if not len(members):
+            break
+        at = np.minimum(np.searchsorted(entries, members), len(entries) - 1)
+        counts = counts + (entries[at] == members)
+    return members[counts >= needed], counts[counts >= needed]
 
 
 def find_links(sets: list[np.ndarray], percent: int) -> Links:
     """Connect all sets with ``100 * shared >= percent * union``; smaller sets come first."""
-    links = Links(len(sets))
-    index: dict[int, list[int]] = {}
-    for own, h in enumerate(sets):
-        keys = h.tolist()
-        lists = [index[k] for k in keys if k in index]
-        for other, shared in t_occurrence(lists, -(-percent * len(h) // 100)):
-            if 100 * shared >= percent * (len(h) + len(sets[other]) - shared):
+    links, index = Links(len(sets)), InvertedLists(sets)
+    sizes = np.diff(index.ends)
+    for own, size in enumerate(sizes.tolist()):
+        needed = -(-percent * size // 100)
+        lists = index.before(own)
+        if len(lists) < needed:
+            continue
+        skipped = min(needed - 1, int(needed / (SKIP * np.log2(len(lists[-1]) + 1) + 1)))
+        short, long = lists[:len(lists) - skipped], lists[len(lists) - skipped:]
+        members, counts = merge_short(short, needed - skipped)
+        step = 16
+        while len(members):
+            near, shared = probe_long(long, members[:step], counts[:step], needed)
+            linked = near[100 * shared >= percent * (size + sizes[near] - shared)]
+            for other in linked.tolist():
                 links.join(own, other)
-        for k in keys:
-            index.setdefault(k, []).append(own)
+            members, counts, step = members[step:], counts[step:], step * 4
+            if len(linked) and len(members):
+                root = links.root(own)
+                apart = np.array([links.root(m) != root for m in members.tolist()])
+                members, counts = members[apart], counts[apart]
     return links
 
 
