@@ -116,9 +116,11 @@ def measure(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_i
     twice = F.filter(s, lambda x, j: F.coalesce(F.get(s, j - 1)["h"] == x["h"], F.lit(False))
                      | F.coalesce(F.get(s, j + 1)["h"] == x["h"], F.lit(False)))
     starts = F.sort_array(F.transform(twice, lambda x: x["at"]))
+    # The row number is never negative. It keeps the optimiser from copying these expressions
+    # below a later filter, where they would be evaluated again for every word.
+    repeated = F.when(F.monotonically_increasing_id() >= 0, _covered_words(starts).cast("long"))
     return hashed.select(
-        *[c for c in hashed.columns if c != "_windows"],
-        _covered_words(starts).cast("long").alias("n_repeat_words"))
+        *[c for c in hashed.columns if c != "_windows"], repeated.alias("n_repeat_words"))
 
 
 def judge(measured: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
