@@ -3,7 +3,8 @@
 1. Each text becomes a sorted set of 64-bit shingle hashes. Equal sets count as one member.
 2. Candidates: sets that may link differ in at most d shingles. Cut into more than d parts by
    hash, linked sets agree on a whole part, so members that share a part's signature are
-   chained into blocks. Texts with only common passages in common rarely share a whole part.
+   chained into blocks. Linked sets share many parts; a set that shares fewer has no link and
+   stays out, as texts do that only have common passages in common.
 3. In each block a T-occurrence search finds every link. A member's inverted lists are ordered
    by length; the short ones are merged with a heap, which leaves few candidates, and the long
    ones are only probed by binary search (DivideSkip). Members already connected are skipped.
@@ -30,7 +31,7 @@ from sitefeatures.llm.corpus import read_table
 from sitefeatures.operators.network import connected_components
 from sitefeatures.session import ensure_checkpoint_dir
 
-TILE_SHINGLES = 300_000     # shingles of one tile of a block, about
+TILE_SHINGLES = 3_000_000   # shingles of one tile of a block, about
 BROADCAST_ROWS = 500_000    # candidate ids, of 24 bytes each, that may be broadcast
 SKIP = 0.001                # weight of list length in the number of lists to probe
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -72,32 +73,42 @@ def bands(largest: int, percent: int) -> list[int]:
     return edges
 
 
-def signatures(h: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the parts of a sorted set; any two different sets that link share one.
+def signatures(h: np.ndarray, percent: int) -> tuple[int, np.ndarray, np.ndarray, int, int]:
+    """A sorted set's size band, and hashes of its parts for that band and the one below.
+
+    The last two values say how many hashes of each band a linked set shares at least.
+
+    Any two different sets that link share a hash, in the band of the smaller one.
 
     The smaller set's band fixes how many shingles a linked pair may differ in, and with it
     the number of parts. With ``spare`` more parts than needed, a pair agrees on more than
     ``spare`` of them, hence on one that is not empty unless both sets have more empty parts
     than that; such sets add the smallest hashes of which linked sets share at least one.
     """
-    out, edges = [], bands(len(h), percent)
+    edges = bands(len(h), percent)
     own = len(edges) - 2
-    for band in {own, max(0, own - 1)}:
+    out: list[np.ndarray] = []
+    needed = [1, 1]
+    for side, band in enumerate((own, own - 1)):
+        out.append(h[:0])
+        if band < 0:
+            continue
         small = 100 * edges[band] // percent
         differ = (small + 100 * small // percent) * (100 - percent) // (100 + percent)
         if not differ:
             continue
-        spare = 1 + differ // 50
+        spare = 1 + differ // 8
         parts = differ + 1 + spare
         part = ((h >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
         sums = np.add.reduceat(_mixed(h), starts)
         name = np.uint64(xxhash.xxh3_64_intdigest(f"{band}".encode()))
-        out.append(_mixed(sums + part[starts] * MIX + name))
+        needed[side] = max(1, spare + 1 - (parts - len(starts)))
+        out[-1] = _mixed(sums + part[starts] * MIX + name)
         if parts - len(starts) > spare:
             prefix = len(h) - -(-percent * len(h) // 100) + 1
-            out.append(_mixed(h[:prefix] ^ name))
-    return np.concatenate(out) if out else h[:0]
+            out[-1] = np.concatenate([out[-1], _mixed(h[:prefix] ^ name)])
+    return own, out[0], out[1], *needed
 
 
 def _lists(rows: list[np.ndarray]) -> pa.Array:
@@ -107,21 +118,26 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
 
 
 def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``(doc_id, n_shingles, high, low, parts)``: a 128-bit name of each set, and its signatures."""
+    """Per row the number of shingles, a 128-bit name of their set, and its signatures."""
     def run(batches):
         known = WordHashes()
         for batch in batches:
+            if not batch.num_rows:
+                continue
             sets = [shingles(t.as_py(), size, known) for t in batch.column(1)]
             ids = batch.column(0).cast(pa.int64())
             names = [divmod(xxhash.xxh3_128_intdigest(h.tobytes()), 2**64) if len(h) else (i.as_py() or 0, 0)
                      for h, i in zip(sets, ids)]
             high, low = (np.array([n[k] % 2**64 for n in names], np.uint64).view(np.int64) for k in (0, 1))
+            band, own, below, need, need_below = zip(*[signatures(h, percent) for h in sets])
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array([len(h) for h in sets], pa.int64()), pa.array(high), pa.array(low),
-                 _lists([signatures(h, percent) if len(h) else h for h in sets])],
-                ["doc_id", "n_shingles", "high", "low", "parts"])
+                 pa.array(band, pa.int32()), _lists(own), _lists(below),
+                 pa.array(need, pa.int32()), pa.array(need_below, pa.int32())],
+                ["doc_id", "n_shingles", "high", "low", "band", "own", "below", "need", "need_below"])
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, high long, low long, parts array<long>")
+        run, "doc_id long, n_shingles long, high long, low long, band int, own array<long>, "
+             "below array<long>, need int, need_below int")
 
 
 class Links:
@@ -247,20 +263,42 @@ def _block_links(docs: DataFrame, members: DataFrame, size: int, percent: int) -
     return pairs.groupBy("block", "a", "b").applyInArrow(link, "src long, dst long")
 
 
+def _shared_parts(sides: DataFrame) -> DataFrame:
+    """``(node, part)`` of parts on several nodes, for nodes that share enough to have a link."""
+    signed = sides.select("node", F.explode("parts").alias("part"))
+    met = _chain(signed, "part")
+    both = F.explode(F.array("src", "dst")).alias("node")
+    shared = met.select("part", both).distinct().checkpoint()
+    needs = sides.groupBy("node").agg(F.min("need").alias("need"))
+    enough = shared.groupBy("node").count().join(needs, "node").filter("count >= need")
+    return shared.join(enough.select("node"), "node")
+
+
+def _chain(shared: DataFrame, *keep: str) -> DataFrame:
+    """``(src, dst)``: every node of a part with the part's first node."""
+    first = F.expr("first(node) OVER (PARTITION BY part ORDER BY node)")
+    return shared.select(F.col("node").alias("src"), first.alias("dst"), *keep).filter("src != dst")
+
+
 def link_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id)``: the smallest id that links lead to from each row."""
     ensure_checkpoint_dir(docs.sparkSession)
     sets = shingle_sets(docs, size, percent).checkpoint()
     name = ["n_shingles", "high", "low"]
-    members = sets.groupBy(*name).agg(F.min("doc_id").alias("member"))
-    signed = sets.select("low", F.explode("parts").alias("part"))
-    edges = signed.select("low", F.expr("first(low) OVER (PARTITION BY part ORDER BY low)").alias("head"))
-    edges = edges.filter("low != head").distinct().select(F.col("low").alias("src"), F.col("head").alias("dst"))
-    edges = edges.checkpoint()
+    members = sets.groupBy(*name, "band").agg(F.min("doc_id").alias("member"))
+    # A set is one node in its own band and one in the band below, so blocks stay inside a band.
+    sides = sets.select("low", F.explode(F.array(
+        F.struct("band", F.col("own").alias("parts"), "need"),
+        F.struct((F.col("band") - 1).alias("band"), F.col("below").alias("parts"),
+                 F.col("need_below").alias("need")))).alias("side"))
+    sides = sides.select(F.xxhash64("low", "side.band").alias("node"), "side.parts", "side.need")
+    edges = _chain(_shared_parts(sides)).distinct().checkpoint()
     nodes = edges.select(F.col("src").alias("node_id")).union(edges.select("dst")).distinct()
     blocks = connected_components(nodes, edges).withColumnRenamed("component_id", "block")
-    in_blocks = (members.join(blocks, members.low == blocks.node_id)
-                 .select(F.col("member").alias("doc_id"), "n_shingles", "block"))
+    sides = members.select(F.col("member").alias("doc_id"), "n_shingles", "low",
+                           F.explode(F.array(F.col("band"), F.col("band") - 1)).alias("band"))
+    in_blocks = (sides.withColumn("node_id", F.xxhash64("low", "band")).join(blocks, "node_id")
+                 .select("doc_id", "n_shingles", "block"))
     links = _block_links(docs, in_blocks, size, percent).distinct().checkpoint()
     linked = links.select(F.col("src").alias("node_id")).union(links.select("dst")).distinct()
     groups = connected_components(linked, links)

@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 
 from sitefeatures.llm.corpus import read_table
 
-SAMPLE = 6000        # labelled documents that the model is fitted to at most
+SAMPLE = 4000        # labelled documents that the model is fitted to at most
 FEATURES = 5000      # features that keep a weight
-SLOTS = 2**22        # features are named by a hash below this
+SLOTS = 2**20        # features are named by a hash below this
 HELD_OUT_OF = 5      # one in five labelled documents is never learned from
 FAIRNESS = 5.0       # weight of the score changes under swaps
 TOXIC_WEIGHT = 4.0    # missing a toxic text costs this many false alarms
@@ -92,8 +92,9 @@ def fit(examples: list[tuple[int, Sequence[int], Sequence[int]]], fairness: floa
         return ToxicityModel({}, -np.inf if not len(labels) or labels[0] == 0 else np.inf)
 
     def flat(side: int) -> tuple[np.ndarray, np.ndarray]:
-        rows = np.repeat(np.arange(len(examples)), [len(e[side]) for e in examples])
-        return rows, np.concatenate([np.asarray(e[side], np.int64) for e in examples])
+        rows = np.repeat(np.arange(len(examples), dtype=np.int32),
+                         [len(e[side]) for e in examples])
+        return rows, np.concatenate([np.asarray(e[side], np.int32) for e in examples])
 
     (rows, slots), (swap_rows, swap_slots) = flat(1), flat(2)
     seen = np.bincount(slots, minlength=SLOTS)
