@@ -56,7 +56,7 @@ def _shift_point_sql(p: str, h: Helmert) -> str:
     z = f"({n} * (1 - {e2!r}D) * sin({lat}))"
     x2 = f"({h.tx!r}D + {s!r}D * ({x} - {rz!r}D * {y} + {ry!r}D * {z}))"
     y2 = f"({h.ty!r}D + {s!r}D * ({rz!r}D * {x} + {y} - {rx!r}D * {z}))"
-    z2 = f"({h.tz!r}D + {s!r}D * (-{ry!r}D * {x} + {rx!r}D * {y} + {z}))"
+    z2 = f"({h.tz!r}D + {s!r}D * (-({ry!r}D) * {x} + {rx!r}D * {y} + {z}))"
     pr = f"sqrt(pow({x2}, 2) + pow({y2}, 2))"
     th = f"atan2({z2} * {af!r}D, {pr} * {bf!r}D)"
     lat2 = (f"atan2({z2} + {ep2 * bf!r}D * pow(sin({th}), 3), "

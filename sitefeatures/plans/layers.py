@@ -56,10 +56,16 @@ def origins(t: Tables, with_polygon: bool = False) -> DataFrame:
 
 
 def register_to_wgs84(df: DataFrame, srid_col: str = "srid") -> DataFrame:
-    """Reproject register points stored in EPSG:3857 (or already 4326) to degrees."""
+    """Reproject register points stored in EPSG:3857 (or already 4326) to degrees.
+
+    A point in any other reference system, or without one, is an error.
+    """
     if srid_col in df.columns:
-        geom = (F.when(F.col(srid_col) == 4326, F.col("geom"))
-                 .otherwise(G.mercator_to_wgs84("geom")))
+        unknown = F.raise_error(F.concat(F.lit("unsupported spatial reference: "),
+                                         F.coalesce(F.col(srid_col).cast("string"), F.lit("none"))))
+        geom = (F.when(F.col("geom").isNull() | (F.col(srid_col) == 4326), F.col("geom"))
+                 .when(F.col(srid_col) == 3857, G.mercator_to_wgs84("geom"))
+                 .otherwise(unknown.cast("struct<x:double,y:double>")))
     else:
         geom = G.mercator_to_wgs84("geom")
     return df.withColumn("geom", geom)
