@@ -54,7 +54,7 @@ def mask_pieces(aois: DataFrame, column_width: float | None = None) -> DataFrame
                    & ((F.col("a.aoi_id") < F.col("b.aoi_id"))
                       | ((F.col("a.aoi_id") == F.col("b.aoi_id")) & (F.col("a.x_lo") < F.col("b.x_lo")))))
     # Solve ya(x) = yb(x) on the common x-range.
-    slope = lambda t: f"(({t}.y_hi_end - {t}.y_lo_end) / ({t}.x_hi - {t}.x_lo))"
+    slope = lambda t: f"(({t}.y_hi_end - {t}.y_lo_end) / ({t}.x_hi - {t}.x_lo))"
     xi = (f"(({slope('b')} * b.x_lo - b.y_lo_end) - ({slope('a')} * a.x_lo - a.y_lo_end)) "
           f"/ ({slope('b')} - {slope('a')})")
     cross = (pairs.select("a.col", F.expr(f"CASE WHEN {slope('a')} != {slope('b')} THEN {xi} END").alias("x"),
@@ -72,7 +72,7 @@ def mask_pieces(aois: DataFrame, column_width: float | None = None) -> DataFrame
              .where(F.col("x1") > F.col("x")).select("col", F.col("x").alias("x0"), "x1"))
     # Edges in each slab, with their heights at the slab's two sides.
     es = ec.join(slabs, "col").where((F.col("x_lo") <= F.col("x0")) & (F.col("x_hi") >= F.col("x1")))
-    y_at = lambda x: f"(y_lo_end + (y_hi_end - y_lo_end) * (({x}) - x_lo) / (x_hi - x_lo))"
+    y_at = lambda x: f"(y_lo_end + (y_hi_end - y_lo_end) * (({x}) - x_lo) / (x_hi - x_lo))"
     es = es.select("aoi_id", "col", "x0", "x1", F.expr(y_at("x0")).alias("y0"), F.expr(y_at("x1")).alias("y1"))
     es = es.withColumn("ym", (F.col("y0") + F.col("y1")) / 2)
     w_aoi = Window.partitionBy("col", "x0", "aoi_id").orderBy("ym", "y0", "y1")
