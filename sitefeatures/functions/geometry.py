@@ -170,13 +170,18 @@ def _ring_sums_sql(ring: str, ox: str, oy: str) -> str:
 def _depth_signs_sql(geom: str) -> str:
     """+1 for rings at even nesting depth, -1 at odd depth (holes).
 
-    Depth is the number of other rings that strictly contain the ring's first
-    vertex. A single-ring polygon skips the nested test.
+    Depth is the number of other rings that a ring lies in. Rings may touch, so a ring lies
+    in another when any of its vertices or edge midpoints is strictly inside.
+    A single-ring polygon skips the nested test.
     """
-    r, i, j = _v("r"), _v("i"), _v("j")
-    fx, fy = f"element_at({r}, 1).x", f"element_at({r}, 1).y"
+    r, i, j, e, f, p = _v("r"), _v("i"), _v("j"), _v("e"), _v("f"), _v("p")
     other = ring_edges_sql(f"{geom}[{j}]")
-    inside = f"({crossings_sql(other, fx, fy)} % 2 = 1 AND NOT {on_boundary_sql(other, fx, fy)})"
+    points = (f"flatten(transform({ring_edges_sql(r)}, {e} -> array(named_struct('x', {e}.ax, 'y', {e}.ay), "
+              f"named_struct('x', ({e}.ax + {e}.bx) / 2, 'y', ({e}.ay + {e}.by) / 2))))")
+    strictly_in = (f"({crossings_sql(f, f'{p}.x', f'{p}.y')} % 2 = 1 "
+                   f"AND NOT {on_boundary_sql(f, f'{p}.x', f'{p}.y')})")
+    # The other ring's edges are bound to a name once, not built anew for each point.
+    inside = f"exists(array({other}), {f} -> exists({points}, {p} -> {strictly_in}))"
     depth = f"size(filter(sequence(0, greatest(size({geom}) - 1, 0)), {j} -> {j} != {i} AND {j} < size({geom}) AND {inside}))"
     return (f"CASE WHEN size({geom}) <= 1 THEN array_repeat(1.0D, size({geom})) "
             f"ELSE transform({geom}, ({r}, {i}) -> CASE WHEN {depth} % 2 = 0 THEN 1.0D ELSE -1.0D END) END")
@@ -207,7 +212,9 @@ def with_area_centroid(df: DataFrame, geom: str = "geom", out: str = "ac") -> Da
              f"'cx', CASE WHEN {fin}.a2 != 0 THEN {ox} + {fin}.mx / (3.0D * {fin}.a2) END, "
              f"'cy', CASE WHEN {fin}.a2 != 0 THEN {oy} + {fin}.my / (3.0D * {fin}.a2) END))")
     expr = f"CASE WHEN {g} IS NULL OR size({g}) = 0 THEN NULL ELSE {total} END"
-    return df.withColumn(out, F.expr(expr)).drop(tmp)
+    # Out of an exploded array of one, the sums are worked out once a row; as a plain column
+    # every later filter and field access would work them out again.
+    return df.withColumn(out, F.explode(F.array(F.expr(expr)))).drop(tmp)
 
 
 def with_centroid(df: DataFrame, geom: str = "geom", out: str = "centre") -> DataFrame:

@@ -42,14 +42,8 @@ def clean_code(col: Column, length: int) -> Column:
 
 
 def brand_match(coname: Column, brand: str) -> Column:
-    """Whether a company name is the brand, ignoring surrounding spaces and case."""
-    return F.lower(F.trim(coname)) == F.lit(brand.strip().lower())
-
-
-# Characters whose presence means NFC may change the text: combining marks,
-# Hangul conjoining jamo, and compatibility singletons (Ohm, Kelvin and Angstrom
-# signs, CJK compatibility ideographs). Text without them is already NFC.
-_NEEDS_NFC = r"[\p{M}\x{1100}-\x{11FF}\x{2126}\x{212A}\x{212B}\x{F900}-\x{FAFF}\x{2F800}-\x{2FA1F}]"
+    """Whether a company name is the brand, ignoring surrounding white space and case."""
+    return F.lower(F.trim(coname, F.lit(" \t\n\r\f\v\u00a0"))) == F.lit(brand.strip().lower())
 
 
 def _jvm_name_key(col: Column) -> Column:
@@ -62,20 +56,11 @@ def _nfc(s: pd.Series) -> pd.Series:
     return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v))
 
 
-def _nfc_udf():
-    return F.pandas_udf(_nfc, "string")
-
-
 def with_name_key(df, src: str = "coname", out: str = "name_key"):
     """Add ``out``: the normalised company name of ``src`` (trimmed, inner white space collapsed,
     Unicode NFC, lower case; null or blank names give null).
 
-    Trimming, white-space collapsing and lower-casing run in the JVM. Only rows
-    holding characters that Unicode NFC can change are sent, Arrow-batched, to
-    Python for normalisation; all other rows never leave the JVM.
+    Spark has no function for Unicode normal forms, so names pass through an Arrow-batched
+    helper: count rows by stored name first, then normalise the few names left.
     """
-    col = F.col(src)
-    needs = col.rlike(_NEEDS_NFC)
-    plain = df.where(col.isNull() | ~needs).withColumn(out, _jvm_name_key(col))
-    marked = df.where(needs).withColumn(out, _jvm_name_key(_nfc_udf()(col)))
-    return plain.unionByName(marked)
+    return df.withColumn(out, _jvm_name_key(F.pandas_udf(_nfc, "string")(F.col(src))))

@@ -1,20 +1,25 @@
-"""Exact k-nearest and fixed-radius joins by great-circle distance.
-
-Both are equi joins on grid cells instead of a cross join.
-
-k nearest
----------
-Destinations get a cell of side ``s`` degrees, chosen so that a cell holds about
-k destinations on average. Each round, every unfinished origin is joined to the
-destinations in the block of cells within ``r`` cells of its own, and the k
-best candidates are kept with a window ``row_number`` (Spark plans the limit on
-both sides of the shuffle). An origin is finished when it has k candidates and
-the k-th is strictly nearer than any point outside the searched block could be,
-or when the block already covers every destination cell. The lower bound to
-anything outside the block is ``min(R * dlat, R * asin(cos(lat) * sin(dlon)))``
-where dlat and dlon are the angular gaps from the origin to the block's edges.
-Unfinished origins repeat with a doubled radius. Longitude wraps at ±180°, so
-pairs across the antimeridian use the short way round.
+"""Exact k-nearest and radius joins by great-circle distance.
+
+The k-nearest join searches a tree of boxes through equi joins instead of comparing all pairs;
+so does the join whose radius differs by origin.
+
+The tree
+--------
+Destinations are sorted along a space-filling curve, so neighbours on the map
+mostly become neighbours in the table. Every 16 consecutive ones share a
+bounding box, every 16 boxes share a larger box, and so on. A box therefore holds
+at most 16 children however crowded a place is, even where many destinations
+stand on one point, and empty land costs nothing.
+
+The search
+----------
+An origin starts from the few boxes at the top and walks down level by level.
+For each box the least and greatest possible distance to the origin are known.
+The radius join keeps boxes that may reach into the radius. The k-nearest join
+finds the distance within which boxes are sure to hold k destinations and keeps the
+boxes that may be that near. Only points of the last boxes left are measured.
+The candidates of an origin grow with the depth of the tree, that is with the
+logarithm of the number of destinations. Longitude wraps at ±180°.
 
 Ties are broken by the lower destination id, so results equal a brute-force
 ranking over all pairs.
@@ -23,202 +28,175 @@ ranking over all pairs.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitefeatures.functions import geometry as G
+from sitefeatures.session import ensure_checkpoint_dir
 
 R = G.EARTH_RADIUS_M
-
-
-def _grid_params(dests: DataFrame, k: int, geom: str) -> dict | None:
-    """Cell size and the dest cell extent, from one global aggregate (a single row)."""
-    row = (dests.where(F.col(geom).isNotNull())
-                .agg(F.count(F.lit(1)).alias("n"),
-                     F.min(F.col(geom)["x"]).alias("minx"), F.max(F.col(geom)["x"]).alias("maxx"),
-                     F.min(F.col(geom)["y"]).alias("miny"), F.max(F.col(geom)["y"]).alias("maxy"))
-                .first())
-    if row is None or not row["n"]:
-        return None
-    n = row["n"]
-    w = max(row["maxx"] - row["minx"], 1e-6)
-    h = max(row["maxy"] - row["miny"], 1e-6)
-    side = math.sqrt(w * h * max(k, 1) / n)
-    # A long, thin extent must not make the grid finer than 1/512 of its span.
-    side = min(max(side, 1e-4, max(w, h) / 512.0), 45.0)
-    nx = max(1, int(math.ceil(360.0 / side)))
-    s = 360.0 / nx
-    return {
-        "n": n, "s": s, "nx": nx,
-        "min_cx": int(math.floor((row["minx"] + 180.0) / s)) % nx,
-        "max_cx": int(math.floor((row["maxx"] + 180.0) / s)) % nx,
-        "min_cy": int(math.floor((row["miny"] + 90.0) / s)),
-        "max_cy": int(math.floor((row["maxy"] + 90.0) / s)),
-    }
-
-
-def _cx_sql(x: str, s: float, nx: int) -> str:
-    return f"pmod(CAST(floor(({x} + 180.0D) / {s!r}D) AS BIGINT), {nx}L)"
-
-
-def _cy_sql(y: str, s: float) -> str:
-    return f"CAST(floor(({y} + 90.0D) / {s!r}D) AS BIGINT)"
-
-
-def _block_cells_sql(cx: str, cy: str, r: int, nx: int, clip: bool = True) -> str:
-    """SQL for ``array<struct<bx, by>>``: cells within ``r`` of (cx, cy), x wrapped.
-
-    With ``clip``, cells outside the destination extent of the origin's group
-    (columns ``_gx0, _gx1, _gy0, _gy1``), which hold no destinations, are left
-    out, so wide searches stay bounded by that extent.
-    """
-    d, x, bx, by = G._v("d"), G._v("x"), G._v("bx"), G._v("by")
-    if 2 * r + 1 >= nx:
-        xs = f"sequence(0L, {nx - 1}L)"
-    else:
-        xs = f"transform(sequence({-r}, {r}), {d} -> pmod({cx} + {d}, {nx}L))"
-    lo, hi = f"({cy} - {r})", f"({cy} + {r})"
-    if clip:
-        xs = f"filter({xs}, {x} -> {x} >= _gx0 AND {x} <= _gx1)"
-        lo = f"greatest({lo}, _gy0)"
-        hi = f"least({hi}, _gy1)"
-    ys = f"CASE WHEN {lo} <= {hi} THEN sequence({lo}, {hi}) ELSE array() END"
-    return (f"flatten(transform({xs}, {bx} -> transform({ys}, {by} -> "
-            f"named_struct('bx', CAST({bx} AS BIGINT), 'by', CAST({by} AS BIGINT)))))")
-
-
-def _outside_bound_sql(lon: str, lat: str, cx: str, cy: str, r: int, g: dict) -> str:
-    """SQL lower bound (metres) on the distance from (lon, lat) to any point outside the block."""
-    s, nx = g["s"], g["nx"]
-    big = "1.0E300D"
-    lat_lo = f"(({cy} - {r}) * {s!r}D - 90.0D)"
-    lat_hi = f"(({cy} + {r + 1}) * {s!r}D - 90.0D)"
-    gap_lo = f"CASE WHEN {lat_lo} <= -90.0D THEN {big} ELSE {lat} - {lat_lo} END"
-    gap_hi = f"CASE WHEN {lat_hi} >= 90.0D THEN {big} ELSE {lat_hi} - {lat} END"
-    b_lat = f"radians(least({gap_lo}, {gap_hi})) * {R!r}D"
-    if 2 * r + 1 >= nx:
-        return b_lat
-    off = f"(({lon} + 180.0D) - floor(({lon} + 180.0D) / {s!r}D) * {s!r}D)"
-    dlon = f"least({off} + {r * s!r}D, {(r + 1) * s!r}D - {off}, 90.0D)"
-    b_lon = f"({R!r}D * asin(least(1.0D, cos(radians({lat})) * sin(radians({dlon})))))"
-    return f"least({b_lat}, {b_lon})"
-
-
-def _covers_all_sql(cx: str, cy: str, r: int, nx: int) -> str:
-    """The block of radius r covers the destination extent of the origin's group."""
-    y_ok = f"({cy} - {r} <= _gy0 AND {cy} + {r} >= _gy1)"
-    if 2 * r + 1 >= nx:
-        return y_ok
-    return f"({y_ok} AND {cx} - {r} <= _gx0 AND {cx} + {r} >= _gx1)"
+# 2 ** 4 neighbours share a box.
+FAN_BITS = 4
+# monotonically_increasing_id keeps the row number in the low 33 bits, the partition above them.
+ROW_BITS = 33
+
+# Position on the curve: the bits of both scaled coordinates, taken in turn.
+_CURVE = """aggregate(sequence(0, 30), 0L, (z, i) -> z
+    | shiftleft(shiftright(CAST((p.x + 180) / 360 * 2147483647 AS BIGINT), i) & 1L, 2 * i)
+    | shiftleft(shiftright(CAST((p.y + 90) / 180 * 2147483647 AS BIGINT), i) & 1L, 2 * i + 1))"""
+
+
+def _usable(geom: str) -> Column:
+    return F.col(geom).isNotNull() & ~F.isnan(F.col(geom)["x"]) & ~F.isnan(F.col(geom)["y"])
+
+
+class _BoxTree:
+    """Destinations ``(_grp, _did, _dg, ...)`` with their boxes, level by level."""
+
+    def __init__(self, dests: DataFrame, grouped: bool = False):
+        ensure_checkpoint_dir(dests.sparkSession)
+        order = ["_grp", "_z", "_did"]
+        # Row numbers must not change when a lost task runs again, so they are written once.
+        self.points = (dests.withColumn("_z", F.expr(_CURVE.replace("p.", "_dg.")))
+                       .repartitionByRange(*order).sortWithinPartitions(*order)
+                       .withColumn("_key", F.monotonically_increasing_id()).drop("_z").checkpoint())
+        last = self.points.agg(
+            F.max(F.col("_key").bitwiseAND(F.lit((1 << ROW_BITS) - 1))).alias("row"),
+            F.max(F.shiftright("_key", ROW_BITS)).alias("partition")).first()
+        self.shifts = [FAN_BITS]
+        while (last["row"] or 0) >> self.shifts[-1] >= 1 << FAN_BITS:
+            self.shifts.append(self.shifts[-1] + FAN_BITS)
+        if last["partition"]:
+            self.shifts.append(ROW_BITS)
+            while last["partition"] >> (self.shifts[-1] - ROW_BITS) >= 1 << FAN_BITS:
+                self.shifts.append(self.shifts[-1] + FAN_BITS)
+        x, y = F.col("_dg")["x"], F.col("_dg")["y"]
+        level = self.points.select("_grp", F.shiftright("_key", FAN_BITS).alias("_box"), F.lit(1).alias("_n"),
+                                   x.alias("_x0"), x.alias("_x1"), y.alias("_y0"), y.alias("_y1"))
+        self.levels = []
+        for step in [0, *(upper - lower for lower, upper in pairwise(self.shifts))]:
+            level = level.groupBy("_grp", F.shiftright("_box", step).alias("_box")).agg(
+                F.sum("_n").alias("_n"), F.min("_x0").alias("_x0"), F.max("_x1").alias("_x1"),
+                F.min("_y0").alias("_y0"), F.max("_y1").alias("_y1"))
+            self.levels.append(level)
+        if not grouped:
+            # Without groups the top level is at most 16 boxes.
+            self.levels[-1] = F.broadcast(self.levels[-1])
+
+    def search(self, origins: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Join origins ``(_grp, _oid, _og, ...)`` to the points of all boxes that ``keep`` lets pass."""
+        found = keep(_with_bounds(origins.join(self.levels[-1], "_grp")))
+        steps = [upper - lower for lower, upper in pairwise(self.shifts)]
+        for level, step in zip(reversed(self.levels[:-1]), reversed(steps)):
+            inner = level.withColumn("_outer", F.shiftright("_box", step))
+            outer = found.select(*origins.columns, F.col("_box").alias("_outer"))
+            found = keep(_with_bounds(outer.join(inner, ["_grp", "_outer"])))
+        points = self.points.withColumn("_box", F.shiftright("_key", FAN_BITS))
+        return (found.select(*origins.columns, "_box").join(points, ["_grp", "_box"])
+                .withColumn("_dist", G.haversine_m("_og", "_dg")))
+
+
+def _with_bounds(pairs: DataFrame) -> DataFrame:
+    """Add ``_lo`` and ``_hi``: bounds on the haversine of the angle from ``_og`` to points of the box."""
+    def hav(degrees: Column) -> Column:
+        return F.pow(F.sin(F.radians(degrees) / 2), 2)
+
+    px, py = F.col("_og")["x"], F.col("_og")["y"]
+    x0, x1, y0, y1 = (F.col(c) for c in ("_x0", "_x1", "_y0", "_y1"))
+    near_x, far_x = F.greatest(F.lit(0.0), x0 - px, px - x1), F.greatest(F.abs(px - x0), F.abs(px - x1))
+    near_y, far_y = F.greatest(F.lit(0.0), y0 - py, py - y1), F.greatest(F.abs(py - y0), F.abs(py - y1))
+    # A gap of more than 180 degrees is shorter the other way round, which hav() takes into account.
+    least_x = F.least(hav(near_x), hav(far_x))
+    most_x = F.when((near_x <= 180) & (far_x >= 180), F.lit(1.0)).otherwise(F.greatest(hav(near_x), hav(far_x)))
+    least_cos = F.cos(F.radians(F.greatest(F.abs(y0), F.abs(y1))))
+    most_cos = F.when((y0 <= 0) & (y1 >= 0), F.lit(1.0)).otherwise(
+        F.cos(F.radians(F.least(F.abs(y0), F.abs(y1)))))
+    own_cos = F.cos(F.radians(py))
+    # The small margin covers rounding.
+    lo = (hav(near_y) + own_cos * least_cos * least_x) * (1 - 1e-9) - 1e-16
+    return pairs.withColumn("_lo", lo).withColumn("_hi", hav(far_y) + own_cos * most_cos * most_x)
 
 
 def knn(origins: DataFrame, dests: DataFrame, k: int, origin_id: str = "origin_id",
         dest_id: str = "dest_id", origin_geom: str = "geom", dest_geom: str = "geom",
         dest_payload: list[str] | None = None, exclude_same_id: bool = False,
-        start_radius: int = 1, group: str | None = None) -> DataFrame:
+        group: str | None = None) -> DataFrame:
     """k nearest destinations per origin.
 
     Returns ``(origin_id, rank, dest_id, *dest_payload, distance_m)`` with rank
-    1..min(k, #destinations). Origins or destinations with a null point are
-    ignored. ``exclude_same_id`` drops pairs whose ids are equal (self-pairs when
-    a layer is ranked against itself). With ``group``, both sides carry that
-    column and an origin is ranked only against destinations of its own group
-    (for example, per area of interest); the output then starts with ``group``.
+    1..min(k, #destinations). Origin ids must be unique (within their group).
+    Origins or destinations without a point are ignored. ``exclude_same_id``
+    drops pairs whose ids are equal (self-pairs when a layer is ranked against
+    itself). With ``group``, both sides carry that column and an origin is ranked
+    only against destinations of its own group (for example, per area of
+    interest); the output then starts with ``group``.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     payload = list(dest_payload or [])
-    gsel = [F.col(group).alias("_grp")] if group else [F.lit(0).alias("_grp")]
-    d = dests.where(F.col(dest_geom).isNotNull()).select(
-        F.col(dest_id).alias("_did"), F.col(dest_geom).alias("_dg"), *payload,
-        gsel[0].alias("_dgrp") if group else F.lit(0).alias("_dgrp"))
-    d = d.persist()
-    g = _grid_params(d, k + (1 if exclude_same_id else 0), "_dg")
-    out_cols = ([F.col("_grp").alias(group)] if group else []) + [F.col("_oid").alias(origin_id), F.col("_rank").cast("int").alias("rank"),
-                F.col("_did").alias(dest_id), *[F.col(p) for p in payload],
-                F.col("_dist").alias("distance_m")]
-    o = origins.where(F.col(origin_geom).isNotNull()).select(
-        F.col(origin_id).alias("_oid"), F.col(origin_geom).alias("_og"), *gsel)
-    if g is None:
-        return o.join(d, F.lit(False), "inner").select(
-            "_grp", F.col("_oid"), F.lit(1).alias("_rank"), F.col("_did"), *payload,
-            F.lit(0.0).alias("_dist")).select(*out_cols)
-    s, nx = g["s"], g["nx"]
-    # Both sides are read once per search round; keep them instead of
-    # recomputing their upstream plans (centroids, competitor lookup) each time.
-    d = (d.withColumn("_cx", F.expr(_cx_sql("_dg.x", s, nx)))
-          .withColumn("_cy", F.expr(_cy_sql("_dg.y", s))).persist())
-    o = (o.withColumn("_ocx", F.expr(_cx_sql("_og.x", s, nx)))
-          .withColumn("_ocy", F.expr(_cy_sql("_og.y", s))))
-
-    # Destination extent per group, in cell units; a few numbers per group.
-    ext = d.groupBy(F.col("_dgrp").alias("_grp")).agg(
-        F.min("_cx").alias("_gx0"), F.max("_cx").alias("_gx1"),
-        F.min("_cy").alias("_gy0"), F.max("_cy").alias("_gy1"))
-    o = o.join(ext, "_grp", "inner").persist()
-
-    results: list[DataFrame] = []
-    pending = o
-    r = max(1, int(start_radius))
-    while True:
-        probe = pending.select("*", F.expr(f"explode({_block_cells_sql('_ocx', '_ocy', r, nx)}) AS _b"))
-        cand = probe.join(d, (F.col("_b.bx") == F.col("_cx")) & (F.col("_b.by") == F.col("_cy"))
-                          & (F.col("_grp") == F.col("_dgrp")), "inner")
-        if exclude_same_id:
-            cand = cand.where(F.col("_oid") != F.col("_did"))
-        cand = cand.withColumn("_dist", G.haversine_m("_og", "_dg"))
-        w = Window.partitionBy("_grp", "_oid").orderBy(F.col("_dist"), F.col("_did"))
-        top = cand.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k)
-        wo = Window.partitionBy("_grp", "_oid")
-        top = (top.withColumn("_cnt", F.count(F.lit(1)).over(wo))
-                  .withColumn("_kth", F.max("_dist").over(wo)))
-        covered = F.expr(_covers_all_sql("_ocx", "_ocy", r, nx))
-        bound = _outside_bound_sql("_og.x", "_og.y", "_ocx", "_ocy", r, g)
-        done = covered | F.expr(f"_cnt >= {k} AND _kth < {bound}")
-        top = top.withColumn("_done", done).drop("_gx0", "_gx1", "_gy0", "_gy1").persist()
-        results.append(top.where("_done"))
-        finished = top.where("_done").select("_grp", "_oid").distinct()
-        # Origins whose block covers every destination cell are done even with
-        # no candidate (e.g. nothing but themselves to rank against).
-        pending = pending.where(~covered).join(finished, ["_grp", "_oid"], "left_anti")
-        if _covers_all_everywhere(r, g) or pending.isEmpty():
-            break
-        r *= 2
-    out = results[0]
-    for extra in results[1:]:
-        out = out.unionByName(extra)
-    return out.select(*out_cols)
-
-
-def _covers_all_everywhere(r: int, g: dict) -> bool:
-    """True once a block of radius r around any cell covers every destination cell."""
-    return (2 * r + 1 >= g["nx"]) and (r >= g["max_cy"] - g["min_cy"])
-
-
-def within_radius(origins: DataFrame, dests: DataFrame, radius_m: float,
-                  origin_id: str = "origin_id", dest_id: str = "dest_id",
-                  origin_geom: str = "geom", dest_geom: str = "geom") -> DataFrame:
+    grp = (F.col(group) if group else F.lit(0)).alias("_grp")
+    tree = _BoxTree(dests.where(_usable(dest_geom)).select(
+        grp, F.col(dest_id).alias("_did"), F.col(dest_geom).alias("_dg"), *payload),
+        grouped=group is not None)
+    o = origins.where(_usable(origin_geom)).select(
+        grp, F.col(origin_id).alias("_oid"), F.col(origin_geom).alias("_og"))
+    need = k + 1 if exclude_same_id else k
+    own = Window.partitionBy("_grp", "_oid")
+    so_far = own.orderBy("_hi").rowsBetween(Window.unboundedPreceding, 0)
+
+    def near_enough(pairs: DataFrame) -> DataFrame:
+        sure = F.when(F.sum("_n").over(so_far) >= need, F.col("_hi"))
+        return (pairs.withColumn("_sure", sure).withColumn("_reach", F.min("_sure").over(own))
+                .where(F.col("_reach").isNull() | (F.col("_lo") <= F.col("_reach"))))
+
+    found = tree.search(o, near_enough)
+    if exclude_same_id:
+        found = found.where(F.col("_oid") != F.col("_did"))
+    rank = F.row_number().over(own.orderBy("_dist", "_did"))
+    return found.withColumn("_rank", rank).where(F.col("_rank") <= k).select(
+        *([F.col("_grp").alias(group)] if group else []), F.col("_oid").alias(origin_id),
+        F.col("_rank").alias("rank"), F.col("_did").alias(dest_id), *payload, F.col("_dist").alias("distance_m"))
+
+
+def within_own_radius(origins: DataFrame, dests: DataFrame, radius: str, origin_id: str = "origin_id",
+                      dest_id: str = "dest_id") -> DataFrame:
+    """All (origin_id, dest_id, distance_m) pairs within the metres that each origin's ``radius`` gives."""
+    tree = _BoxTree(dests.where(_usable("geom")).select(
+        F.lit(0).alias("_grp"), F.col(dest_id).alias("_did"), F.col("geom").alias("_dg")))
+    o = origins.where(_usable("geom")).select(
+        F.lit(0).alias("_grp"), F.col(origin_id).alias("_oid"), F.col("geom").alias("_og"),
+        F.col(radius).alias("_radius"))
+    angle = F.least(F.col("_radius") / (2 * R), F.lit(math.pi / 2))
+    found = tree.search(o, lambda pairs: pairs.where(F.col("_lo") <= F.pow(F.sin(angle), 2)))
+    return found.where(F.col("_dist") <= F.col("_radius")).select(
+        F.col("_oid").alias(origin_id), F.col("_did").alias(dest_id), F.col("_dist").alias("distance_m"))
+
+
+def within_radius(origins: DataFrame, dests: DataFrame, radius_m: float) -> DataFrame:
     """All (origin_id, dest_id, distance_m) pairs within ``radius_m`` (inclusive).
 
-    Cells are at least the radius wide at the origins' highest latitude, so the
-    3x3 block around an origin's cell holds every destination in range.
+    One radius for all origins needs no tree: grid cells are at least the radius wide at the
+    origins' highest latitude, so the 3x3 cells around an origin hold every destination in range.
     """
-    o = origins.where(F.col(origin_geom).isNotNull()).select(
-        F.col(origin_id).alias("_oid"), F.col(origin_geom).alias("_og"))
-    row = o.agg(F.max(F.abs(F.col("_og")["y"])).alias("lat")).first()
-    max_lat = row["lat"] if row and row["lat"] is not None else 0.0
-    ang = math.degrees(radius_m / R)
-    cos_lat = math.cos(math.radians(min(max_lat + ang, 89.9)))
-    side = max(ang / max(cos_lat, 1e-6), ang, 1e-5) * 1.0001
-    nx = max(1, int(math.floor(360.0 / side)))
-    s = 360.0 / nx
-    d = dests.where(F.col(dest_geom).isNotNull()).select(
-        F.col(dest_id).alias("_did"), F.col(dest_geom).alias("_dg"))
-    d = d.withColumn("_cx", F.expr(_cx_sql("_dg.x", s, nx))).withColumn("_cy", F.expr(_cy_sql("_dg.y", s)))
-    o = o.withColumn("_ocx", F.expr(_cx_sql("_og.x", s, nx))).withColumn("_ocy", F.expr(_cy_sql("_og.y", s)))
-    probe = o.select("*", F.expr(f"explode({_block_cells_sql('_ocx', '_ocy', 1, nx, clip=False)}) AS _b"))
-    cand = probe.join(d, (F.col("_b.bx") == F.col("_cx")) & (F.col("_b.by") == F.col("_cy")), "inner")
-    cand = cand.withColumn("_dist", G.haversine_m("_og", "_dg"))
-    return cand.where(F.col("_dist") <= radius_m).select(
-        F.col("_oid").alias(origin_id), F.col("_did").alias(dest_id), F.col("_dist").alias("distance_m"))
+    o = origins.where(_usable("geom")).select(F.col("origin_id").alias("_oid"), F.col("geom").alias("_og"))
+    lat = o.agg(F.max(F.abs(F.col("_og")["y"]))).first()[0] or 0.0
+    angle = math.degrees(radius_m / R)
+    side = max(angle / math.cos(math.radians(min(lat + angle, 89.9))), 1e-5) * 1.0001
+    columns = max(1, int(360.0 / side))
+
+    def cell(p: str) -> tuple[Column, Column]:
+        return (F.floor((F.col(p)["x"] + 180) / (360.0 / columns)) % columns,
+                F.floor((F.col(p)["y"] + 90) / (360.0 / columns)))
+
+    d = dests.where(_usable("geom")).select(F.col("dest_id").alias("_did"), F.col("geom").alias("_dg"))
+    d = d.withColumn("_cx", cell("_dg")[0]).withColumn("_cy", cell("_dg")[1])
+    # With fewer than three columns the neighbours on both sides are the same cells.
+    beside = F.array_distinct(F.array(*[(cell("_og")[0] + i + columns) % columns for i in (-1, 0, 1)]))
+    above = F.array(*[cell("_og")[1] + i for i in (-1, 0, 1)])
+    probe = o.withColumn("_cx", F.explode(beside)).withColumn("_cy", F.explode(above))
+    found = probe.join(d, ["_cx", "_cy"]).withColumn("_dist", G.haversine_m("_og", "_dg"))
+    return found.where(F.col("_dist") <= radius_m).select(
+        F.col("_oid").alias("origin_id"), F.col("_did").alias("dest_id"), F.col("_dist").alias("distance_m"))

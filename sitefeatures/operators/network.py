@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitefeatures.operators.nearest import knn
+from sitefeatures.session import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +37,7 @@ def _cut(df: DataFrame, round_no: int) -> DataFrame:
     cut the plan would double in size every round; the checkpoint also means a
     lost executor costs one round, not the whole search.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

@@ -15,11 +15,12 @@ import hashlib
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitefeatures.plans import layers as L
 from sitefeatures.plans import training as TR
-from sitefeatures.plans.outputs import default_output_dir
-from sitefeatures.sources.tables import Tables, table_path
+from sitefeatures.plans.outputs import output_dir
+from sitefeatures.sources.tables import Tables, read_table
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -28,20 +29,15 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def input_fingerprint(spark: SparkSession, paths: list[str], params: dict) -> str:
-    """Hash of every input file's path, length and modification time, plus parameters."""
-    entries = []
-    for path in paths:
-        root, fs = _hadoop_fs(spark, path)
-        if not fs.exists(root):
-            entries.append([path, None])
-            continue
-        files = fs.listFiles(root, True)
-        while files.hasNext():
-            st = files.next()
-            entries.append([st.getPath().toString(), st.getLen(), st.getModificationTime()])
-    entries.sort(key=lambda e: str(e))
-    blob = json.dumps({"inputs": entries, "params": params}, sort_keys=True, default=str)
+def input_fingerprint(spark: SparkSession, root: str, tables: list[str], params: dict) -> str:
+    """Hash of the parameters and of every row of the input tables, in any order."""
+    sums = {}
+    for name in tables:
+        df = read_table(spark, root, name)
+        # The hash skips nulls, so their places are hashed too.
+        row = F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
+        sums[name] = [str(v) for v in df.agg(F.count(F.lit(1)), F.sum(row.cast("decimal(38,0)"))).first()]
+    blob = json.dumps({"inputs": sums, "params": params}, sort_keys=True)
     return hashlib.sha256(blob.encode()).hexdigest()[:16]
 
 
@@ -61,11 +57,11 @@ def cached_training_table(spark: SparkSession, root: str, interim_dir: str | Non
                           k: int = TR.K, comp_k: int = TR.K, brand: str = L.BRAND,
                           out_path: str | None = None) -> DataFrame:
     """The training table of :func:`training.build_training_table`, built in cached stages."""
-    interim = (interim_dir or default_output_dir(spark, "interim")).rstrip("/")
+    interim = output_dir(spark, root, "cached_training_table", interim_dir)
     t = Tables(spark, root)
 
     def fp(names: list[str], params: dict) -> str:
-        return input_fingerprint(spark, [table_path(root, n) for n in names], params)
+        return input_fingerprint(spark, root, names, params)
 
     f_demo = fp(["geographies", "demographics"], {"stage": "demographics"})
     f_st = fp(["geographies", "store_sites"], {"stage": "stores", "k": k})

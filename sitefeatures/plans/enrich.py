@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from sitefeatures.functions import geometry as G
 from sitefeatures.operators.overlay import bbox_pairs, overlap_area
 from sitefeatures.plans import layers as L
+from sitefeatures.plans.geography import assign_level
 from sitefeatures.sources.aoi import aoi_regions
 from sitefeatures.sources.tables import Tables
 
@@ -51,7 +52,13 @@ def apportion(targets: DataFrame, target_key: str, sources: DataFrame, catalog:
     pairs = (pairs.where(F.col("_ov") > 0)
              .withColumn("w", F.expr("try_divide(_ov, src_area)"))
              .drop("tgt_geom", "src_geom")).persist()
+    return combine(pairs, targets.select(target_key).distinct(), target_key, catalog, variables)
 
+
+def combine(pairs: DataFrame, targets: DataFrame, target_key: str, catalog: list[dict],
+            variables: list[str]) -> DataFrame:
+    """Each target with its rows' ``variables`` combined as the catalog says, rows weighted by ``w``."""
+    kinds = {c["variable"]: c for c in catalog}
     numeric = []
     cats = []
     for v in variables:
@@ -68,7 +75,7 @@ def apportion(targets: DataFrame, target_key: str, sources: DataFrame, catalog:
             cats.append(v)
         else:
             raise ValueError(f"unknown variable kind {kind!r} for {v}")
-    out = targets.select(target_key).distinct()
+    out = targets
     if numeric:
         out = out.join(pairs.groupBy(target_key).agg(*numeric), target_key, "left")
     for v in cats:
@@ -145,5 +152,19 @@ def aoi_overlaps(spark: SparkSession, root: str) -> DataFrame:
     b = aois.select(F.col("aoi_id").alias("aoi_id_b"), F.col("geom").alias("gb"))
     pairs = bbox_pairs(a, b, "ga", "gb").where(F.col("aoi_id_a") < F.col("aoi_id_b"))
     pairs = pairs.withColumn("overlap_area_sq_deg", overlap_area("ga", "gb"))
-    return pairs.where(F.col("overlap_area_sq_deg") > 1e-15).select(
+    return pairs.where(F.col("overlap_area_sq_deg") > 0).select(
         "aoi_id_a", "aoi_id_b", "overlap_area_sq_deg")
+
+
+def enrich_listing(spark: SparkSession, root: str, keep_input_fields: bool = True,
+                   return_geometry: bool = True) -> DataFrame:
+    """Each listed business with the demographics of the block group it stands in (nulls if none)."""
+    t = Tables(spark, root)
+    listed = L.businesses_once(t, with_geom_only=False)
+    home = assign_level(listed.where(F.col("geom").isNotNull()).select("business_id", "geom"),
+                        "business_id", t, L.BLOCK_GROUP, "geo_id")
+    values = (home.join(L.demographics(t), "geo_id")
+              .select("business_id", *L.DEMOGRAPHIC_VARIABLES))
+    kept = [c for c in listed.columns
+            if c == "business_id" or (return_geometry if c == "geom" else keep_input_fields)]
+    return listed.select(*kept).join(values, "business_id", "left")

@@ -60,18 +60,19 @@ def business_counts_by_geography(spark: SparkSession, root: str, level: str = "Z
              .groupBy("geo_id", "naics").agg(F.count(F.lit(1)).alias("businesses")))
 
 
-def _businesses_by_county(t: Tables) -> DataFrame:
+def _names_by_county(t: Tables) -> DataFrame:
+    """Businesses per county and normalised name, counted by stored name before normalising."""
     b = L.businesses_once(t).select("business_id", "coname", "geom")
     hit = assign_level(b.select("business_id", "geom"), "business_id", t, "County", "county_id")
-    return b.join(hit, "business_id", "inner")
+    stored = (b.join(hit, "business_id", "inner")
+              .groupBy("county_id", "coname").agg(F.count(F.lit(1)).alias("businesses")))
+    return text.with_name_key(stored, "coname", "name_key").where(F.col("name_key").isNotNull())
 
 
 def business_names_by_county(spark: SparkSession, root: str) -> DataFrame:
     """Businesses per normalised company name in each county (chain presence)."""
-    t = Tables(spark, root)
-    named = text.with_name_key(_businesses_by_county(t), "coname", "name_key")
-    return (named.where(F.col("name_key").isNotNull())
-                 .groupBy("county_id", "name_key").agg(F.count(F.lit(1)).alias("businesses")))
+    return (_names_by_county(Tables(spark, root))
+            .groupBy("county_id", "name_key").agg(F.sum("businesses").alias("businesses")))
 
 
 def distinct_names_by_county_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
@@ -80,12 +81,9 @@ def distinct_names_by_county_approx(spark: SparkSession, root: str, rsd: float =
     ``approx_count_distinct`` (HyperLogLog++) merges fixed-size sketches across
     partitions instead of shuffling every distinct name to one task.
     """
-    t = Tables(spark, root)
-    named = text.with_name_key(_businesses_by_county(t), "coname", "name_key")
-    return (named.where(F.col("name_key").isNotNull())
-                 .groupBy("county_id")
-                 .agg(F.count(F.lit(1)).alias("businesses"),
-                      F.approx_count_distinct("name_key", rsd).alias("distinct_names")))
+    return (_names_by_county(Tables(spark, root)).groupBy("county_id")
+            .agg(F.sum("businesses").alias("businesses"),
+                 F.approx_count_distinct("name_key", rsd).alias("distinct_names")))
 
 
 def competition_ratio_by_geography(spark: SparkSession, root: str, level: str = "County",

@@ -63,8 +63,9 @@ def mask_pieces(aois: DataFrame, column_width: float | None = None) -> DataFrame
              .select("col", "x"))
     verts = (ec.select("col", F.col("x_lo").alias("x")).unionByName(ec.select("col", F.col("x_hi").alias("x"))))
     cols = ec.select("col").distinct()
-    bounds = (cols.select("col", (F.col("col") * c).alias("x"))
-              .unionByName(cols.select("col", ((F.col("col") + 1) * c).alias("x"))))
+    # The outermost columns end at the edge of the map.
+    bounds = (cols.select("col", F.greatest(F.col("col") * c, F.lit(-180.0)).alias("x"))
+              .unionByName(cols.select("col", F.least((F.col("col") + 1) * c, F.lit(180.0)).alias("x"))))
     bp = (verts.unionByName(cross).unionByName(bounds)
           .where((F.col("x") >= F.col("col") * c) & (F.col("x") <= (F.col("col") + 1) * c)).distinct())
     wcol = Window.partitionBy("col").orderBy("x")

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from sitefeatures.operators import network as N
 from sitefeatures.plans import layers as L
-from sitefeatures.plans.training import DEMO_COLUMNS, add_demographics_frame, slots
+from sitefeatures.plans.enrich import combine, load_catalog
+from sitefeatures.plans.outputs import output_dir, worked_out, write_table
+from sitefeatures.plans.training import DEMO_COLUMNS, add_demographics_frame, slots, write_training_csv
 from sitefeatures.sources.ingest import usable_edges
 from sitefeatures.sources.tables import Tables
 
@@ -79,10 +81,9 @@ def nearest_routes(spark: SparkSession, root: str, k: int = K, out_path: str | N
               .groupBy("origin_id", "rank")
               .agg(F.array_sort(F.collect_list(F.struct("step", "geom"))).alias("_p"))
               .select("origin_id", "rank", F.transform("_p", lambda s: s["geom"]).alias("route")))
-    out = ranked.join(routes, ["origin_id", "rank"], "left").select(
-        "origin_id", "rank", "dest_id", "seconds", "metres", "route")
-    if out_path:
-        out.write.mode("overwrite").parquet(out_path)
+    out = worked_out(ranked.join(routes, ["origin_id", "rank"], "left").select(
+        "origin_id", "rank", "dest_id", "seconds", "metres", "route"))
+    write_table(out, f"{output_dir(spark, root, 'nearest_routes', out_path)}/nearest_routes")
     return out
 
 
@@ -133,6 +134,25 @@ def training_table_by_network(spark: SparkSession, root: str, k: int = K, comp_k
         cols += [f"comp_dest_id_{r:02d}", f"comp_brand_name_{r:02d}", f"comp_seconds_{r:02d}",
                  f"comp_metres_{r:02d}"]
     out = base.join(st_slots, "origin_id", "left").join(cp_slots, "origin_id", "left").select(*cols)
-    if out_path:
-        out.write.mode("overwrite").option("header", True).csv(out_path)
+    out = worked_out(out)
+    write_training_csv(out, f"{output_dir(spark, root, 'training_table_by_network', out_path)}/master_train.csv")
     return out
+
+
+def network_catchments(spark: SparkSession, root: str) -> DataFrame:
+    """Each store with the origins that reach it most cheaply by road, and their demographics."""
+    t = Tables(spark, root)
+    stores = L.store_points(t)
+    ranked, _, _ = _ranked_by_network(t, stores, "dest_id", 1)
+    served = worked_out(ranked.select(F.col("dest_id").alias("store_id"), "origin_id")
+                        .join(L.demographics(t).withColumnRenamed("geo_id", "origin_id"), "origin_id", "left")
+                        .withColumn("w", F.lit(1.0)))
+    every = stores.select(F.col("dest_id").alias("store_id"))
+    catalog = load_catalog(t)
+    totals = combine(served, every, "store_id", catalog, list(DEMO_COLUMNS))
+    counts = {c["variable"] for c in catalog if c["kind"] == "count"}
+    origins = served.groupBy("store_id").agg(F.count(F.lit(1)).alias("origins"))
+    return totals.join(origins, "store_id", "left").select(
+        "store_id", F.coalesce("origins", F.lit(0)).cast("long").alias("origins"),
+        *[F.coalesce(F.col(v), F.lit(0.0)).cast("long").alias(v) if v in counts else F.col(v)
+          for v in DEMO_COLUMNS])

@@ -99,9 +99,10 @@ def competitors_in_aoi(spark: SparkSession, root: str, brand: str = L.BRAND) ->
 def competitor_brands_in_aoi(spark: SparkSession, root: str, brand: str = L.BRAND) -> DataFrame:
     """Per AOI, competitor outlets per normalised company name."""
     t = Tables(spark, root)
-    comp = text.with_name_key(_competitors_in_aoi(t, brand), "coname", "name_key")
-    return (comp.groupBy("aoi_id", "name_key")
-                .agg(F.countDistinct("business_id").alias("competitors")))
+    stored = (_competitors_in_aoi(t, brand).groupBy("aoi_id", "coname")
+              .agg(F.count(F.lit(1)).alias("competitors")))
+    return (text.with_name_key(stored, "coname", "name_key").groupBy("aoi_id", "name_key")
+            .agg(F.sum("competitors").alias("competitors")))
 
 
 def aoi_summary(spark: SparkSession, root: str, brand: str = L.BRAND) -> DataFrame:

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution (runtime
-# re-planning, partition coalescing and skew-join splitting) and no web UI.
+# re-planning, partition coalescing and skew-join splitting), removal of checkpoints that
+# nothing refers to any more, and no web UI.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
@@ -39,20 +40,20 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, setting a private one only when unset.
+    """Return the session's checkpoint folder.
 
-    On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as is.
-    Only a session without it (a local test run) gets a fresh folder of its own.
+    On a cluster ``spark.checkpoint.dir`` must name a folder that all machines share.
+    Only a local session without that setting gets a fresh folder of its own.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        spark.sparkContext.setCheckpointDir(current)
-        return current
-    sc_dir = spark.sparkContext.getCheckpointDir()
-    if sc_dir:
-        return sc_dir
-    folder = tempfile.mkdtemp(prefix="sitefeatures-ckpt-",
-                              dir=os.environ.get("TMPDIR", "/tmp"))
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        if context.getCheckpointDir():
+            return context.getCheckpointDir()
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
+        folder = tempfile.mkdtemp(prefix="sitefeatures-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
     return folder
