@@ -6,8 +6,10 @@ programming finds the bucket boundaries with the least total padding. Inside eac
 pieces fill batches up to a token budget.
 
 Every document ends with one end mark, so null and empty texts are pieces of length 1.
-Repeated documents are packed each time; an empty table gives no batches. Lengths are in
-UTF-8 bytes, the tokens of a byte-level model, unless the caller names a length column.
+Repeated documents are packed each time; an empty table gives no batches.
+
+``pack_tokens`` measures texts in tokens of the byte-pair encoding. ``pack`` takes any length
+column; without one it counts UTF-8 bytes, which suits models that read single bytes.
 """
 
 from __future__ import annotations
@@ -16,7 +18,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sitefeatures.llm.bpe import count_tokens
 from sitefeatures.llm.corpus import read_table
+from sitefeatures.session import ensure_checkpoint_dir
 
 CONTEXT = 8192
 BUCKETS = 16
@@ -88,6 +92,17 @@ def pack(docs: DataFrame, length: Column | None = None, key: str = "doc_id", con
                     F.pmod(F.col("_at"), room).cast("int").alias("slot")))
 
 
+def pack_tokens(docs: DataFrame, key: str = "doc_id", tokenizer_dir: str | None = None,
+                **limits: int) -> DataFrame:
+    """``pack`` with lengths in tokens; a piece is that slice of the document's token ids.
+
+    The counts are read twice, so they are checkpointed and every text is encoded once.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    counted = count_tokens(docs, key, tokenizer_dir=tokenizer_dir).checkpoint()
+    return pack(counted, F.col("n_tokens") + 1, key, **limits)
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Batches for all documents."""
-    return pack(read_table(spark, folder, "documents"))
+    return pack_tokens(read_table(spark, folder, "documents"))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sitefeatures.llm import (bpe, chat, html, lengths, neighbours, packing, pii, quality,
                               shingle_join, toxicity)
 from sitefeatures.llm.tagger import Tagger
@@ -84,6 +85,18 @@ def test_packing_covers_every_document_within_budget(odd):
     assert packing.pack(odd.limit(0)).count() == 0
 
 
+def test_documents_are_packed_by_tokens(spark, tmp_path):
+    # Made-up texts: the first is longer than a context in bytes, but not in tokens.
+    docs = spark.createDataFrame([(1, "the river " * 1500), (2, "the river " * 9000), (3, None)],
+                                 "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    tokens = {r.doc_id: r.n_tokens + 1 for r in bpe.count_tokens(docs).collect()}
+    for rows in (packing.packed_documents(spark, str(tmp_path)), corpus_pipeline.length_buckets(spark, docs, "")):
+        found = rows.toPandas().groupby("doc_id").length.agg(["sum", "size"])
+        assert found["sum"].to_dict() == tokens
+        assert found["size"].to_dict() == {1: 1, 2: 3, 3: 1}
+
+
 def test_quality_counts_equal_brute_force(odd):
     found = {r.doc_id: r for r in quality.judge(quality.measure(odd)).collect()}
     for key, text, _ in ODD:
