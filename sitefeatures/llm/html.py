@@ -3,8 +3,9 @@
 A page is read as flat blocks of text between block-level tags. Each block is described by
 its word count and link density, those of the blocks before and after it, and whether it
 stands inside an article or inside a part whose tag or class names something else (menu,
-footer, advert, comments). A decision tree trained on a small labelled table keeps or drops
-each block.
+footer, advert, comments). A name on an article, or on what encloses one, only counts once
+other main text came before it, as layout classes often name parts that a page merely has.
+A decision tree trained on a small labelled table keeps or drops each block.
 
 Null, empty and text-free pages give an empty text. Broken markup is read as far as it goes:
 open tags end with the page. Pages of any length are read whole. Repeated pages give equal
@@ -35,12 +36,16 @@ INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd
              "small span strike strong sub sup time tt u var wbr".split())
 CONTAINERS = set("nav header footer aside form main article section div ul ol dl table figure "
                  "details dialog".split())
-ASIDE_TAGS = {"nav", "header", "footer", "aside", "form", "dialog"}
+ASIDE_TAGS = {"nav", "header", "footer", "aside", "dialog"}
+ARTICLE_TAGS = {"article", "main"}
 NAMED = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 ASIDE_NAMES = set("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent "
                   "cookie cookies footer form login menu modal nav navbar navigation newsletter notice "
                   "pagination popup promo related replies search share sharing sidebar signup social "
                   "sponsor sponsored subscribe toolbar widget".split())
+# Parts of a class that say what an element has or is filed under, not what it is.
+TRAIT = re.compile(r"(?:^|(?<=[-_]))(?:has|with|without|no|category|tag)[-_].*|.*[-_](?:open|closed)$")
+LEAD_WORDS = 20  # words of main text before a name on an article or its wrapper counts
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after",
             "in_article", "in_aside")
 
@@ -54,12 +59,27 @@ class Block:
     in_aside: bool
 
 
+@dataclass
+class Container:
+    """An element around blocks; ``surely_aside`` still holds if an article stands inside."""
+
+    tag: str
+    around: Container | None
+    in_article: bool
+    aside: bool
+    surely_aside: bool
+    holds_article: bool = False
+
+
 @dataclass
 class Reader:
     """Collects the text blocks of one page."""
 
     blocks: list[Block] = field(default_factory=list)
-    open: list[tuple[str, bool, bool]] = field(default_factory=list)
+    places: list[Container | None] = field(default_factory=list)
+    containers: list[Container] = field(default_factory=list)
+    open: list[Container] = field(default_factory=list)
+    lead: int = 0
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     in_link: bool = False
@@ -74,10 +94,41 @@ class Reader:
     def end_block(self) -> None:
         words = "".join(self.parts).split()
         if words:
+            place = self.open[-1] if self.open else None
+            in_article = place is not None and place.in_article
+            if in_article and self.lead < LEAD_WORDS and not any(c.aside for c in self.open):
+                self.lead += len(words)
             self.blocks.append(Block(" ".join(words), len(words), min(1.0, self.linked / len(words)),
-                                     any(o[1] for o in self.open), any(o[2] for o in self.open)))
+                                     in_article, False))
+            self.places.append(place)
         self.parts, self.linked = [], 0
 
+    def enter(self, tag: str, attributes: str) -> None:
+        names = [TRAIT.sub("", name) for m in NAMED.finditer(attributes)
+                 for name in "".join(filter(None, m.groups())).lower().split()]
+        words = {tag, *(w for name in names for w in re.split(r"[^a-z]+", name))}
+        around = self.open[-1] if self.open else None
+        article = tag in ARTICLE_TAGS
+        # An article's own classes also list its topics, so there only a whole class counts.
+        named = not ASIDE_NAMES.isdisjoint(names if article else words)
+        surely = tag in ASIDE_TAGS or named and self.lead >= LEAD_WORDS
+        place = Container(tag, around, article or around is not None and around.in_article,
+                          surely or named, surely)
+        self.open.append(place)
+        self.containers.append(place)
+        while article and place is not None and not place.holds_article:
+            place.holds_article, place.aside = True, place.surely_aside
+            place = place.around
+
+    def finish(self) -> list[Block]:
+        """The blocks, now that it is known which elements hold an article."""
+        self.end_block()
+        for c in self.containers:
+            c.aside = c.aside or c.around is not None and c.around.aside
+        for block, place in zip(self.blocks, self.places):
+            block.in_aside = place is not None and place.aside
+        return self.blocks
+
     def tag(self, name: str, closes: bool, attributes: str) -> None:
         if name == "a":
             self.in_link = not closes
@@ -88,12 +139,9 @@ class Reader:
             self.in_link = False
         if name in CONTAINERS:
             if not closes:
-                named = {w for m in NAMED.finditer(attributes)
-                         for w in re.split(r"[^a-z]+", "".join(filter(None, m.groups())).lower())}
-                self.open.append((name, name in ("article", "main"),
-                                  name in ASIDE_TAGS or bool(named & ASIDE_NAMES)))
-            elif any(o[0] == name for o in self.open):
-                while self.open.pop()[0] != name:
+                self.enter(name, attributes)
+            elif any(c.tag == name for c in self.open):
+                while self.open.pop().tag != name:
                     pass
 
 
@@ -107,8 +155,7 @@ def read_blocks(page: str) -> list[Block]:
         elif m[1]:
             reader.parts.append(" ")
     reader.text(page[at:])
-    reader.end_block()
-    return reader.blocks
+    return reader.finish()
 
 
 def describe(blocks: list[Block]) -> np.ndarray:

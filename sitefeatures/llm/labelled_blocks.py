@@ -39,4 +39,11 @@ PAGES = (
      ("<section class='related'><a href='/glass'>Glass of the north</a></section></article>", 0),
      ("<nav><a href='/2'>2</a></nav>", 0),
      ("<footer><p>Printed with the help of the friends of the museum and the town council.</p></footer>", 0)],
+    [("<div class='site has-sidebar'><form id='page-form'><nav><a href='/'>Harbour Notes</a></nav>", 0),
+     ("<div class='layout sidebar-right'><article class='post category-search comments-open'><h1>Boats</h1>", 1),
+     ("<p>Three boats came home before the storm, and their crews slept in the old net store.</p>", 1),
+     ("<p>By morning the harbour wall had lost two stones and gained a great deal of weed.</p></article>", 1),
+     ("<section class='comments-area'><article class='comment'><p>My uncle was on one of these boats.</p></article>", 0),
+     ("<article><p>Mine too, and he still tells of it.</p></article></section></div>", 0),
+     ("<div class='sidebar'><p>Tide tables are sold at the kiosk by the slip.</p></div></form></div>", 0)],
 )

@@ -130,6 +130,22 @@ def test_main_text_of_an_unseen_page():
     assert html.main_text(None, html.default_tree()) == ""
 
 
+@pytest.mark.parametrize("start, end", [
+    ('<div class="site has-sidebar"><article>', "</article></div>"),
+    ('<div class="sidebar layout"><div id="search-page"><main>', "</main></div></div>"),
+    ('<article class="category-search comments-open">', "</article>"),
+    ('<main class="search">', "</main>"),
+    ('<form id="page"><main>', "</main></form>")])
+def test_names_on_wrappers_do_not_hide_the_article(start, end):
+    # A made-up page; the comments are articles of their own.
+    text = "The ferry was late again, so we walked along the shore and counted the white stones until noon came."
+    page = (f'{start}<p>{text}</p><p>Then it came.</p>{end}<div id="comments"><article class="comment-body">'
+            "<p>We waited there as well.</p></article></div>")
+    assert html.main_text(page, html.default_tree()) == f"{text} Then it came."
+    plain = f'<div class="site has-sidebar"><p>{text}</p><div class="sidebar"><p>Tickets are sold here.</p></div></div>'
+    assert html.main_text(plain, html.default_tree()) == text
+
+
 def test_tagger_gradient():
     tagger, draw = Tagger(7, 3, 4, dtype=np.float64), np.random.default_rng(0)
     ids, tags = draw.integers(0, 7, (9, 5)), draw.integers(0, 3, (9, 5))
