@@ -28,9 +28,11 @@ from sitefeatures.llm.corpus import read_table
 from sitefeatures.llm.labelled_blocks import PAGES
 
 HIDDEN = "script|style|noscript|template|svg|iframe|title|textarea|select|button"
+ATTRIBUTES = r"""(?:"[^"]*"|'[^']*'|[^'"<>])*"""
+# Hidden elements go with all they hold; of these only an svg can close itself.
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][a-z0-9:-]*)((?:"[^"]*"|'[^']*'|[^'"<>])*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)""",
+    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})(?=[\s/>])(?:(?<=<svg){ATTRIBUTES}/>|.*?(?:</\1\s*>|\Z))"
+    rf"|<(/?)([a-z][a-z0-9:-]*)({ATTRIBUTES})(?:>|\Z)|<[!?][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL)
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp "
              "small span strike strong sub sup time tt u var wbr".split())

@@ -146,6 +146,14 @@ def test_names_on_wrappers_do_not_hide_the_article(start, end):
     assert html.main_text(plain, html.default_tree()) == text
 
 
+@pytest.mark.parametrize("tag", [
+    '<svg class="icon" viewBox="0 0 9 9"/>', "<SVG />", '<svg a="/>"><path/><text>hidden</text></svg>',
+    "<button-bar></button-bar>", "<title-card>", "<script src='a.js'></script>", "<style\n>p{}</style>"])
+def test_text_after_hidden_elements_is_read(tag):
+    page = f"<article><p>The ferry was late.</p>{tag}<p>We walked along the shore.</p></article>"
+    assert html.main_text(page, html.default_tree()) == "The ferry was late. We walked along the shore."
+
+
 def test_tagger_gradient():
     tagger, draw = Tagger(7, 3, 4, dtype=np.float64), np.random.default_rng(0)
     ids, tags = draw.integers(0, 7, (9, 5)), draw.integers(0, 3, (9, 5))
