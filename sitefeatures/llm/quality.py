@@ -5,7 +5,8 @@ lines. The rules and the measures they need become a few projections over the te
 column, all built-in functions, so nothing leaves the JVM and nothing is shuffled.
 
 Null and empty texts have no words and are rejected by the length rule. Repeated
-documents get equal verdicts. Columns other than the text are carried along untouched
+documents get equal verdicts. Stop words only count against texts in a language that has a
+list: those whose ``lang`` names another one are spared that rule. Columns other than the text are carried along untouched
 by ``keep_good`` and ignored by ``measure``.
 """
 
@@ -60,14 +61,26 @@ RATIOS = {
 }
 
 
-def compile_rules(rules: tuple[Rule, ...] = RULES) -> Column:
-    """One boolean column that holds if every rule does; a ratio over zero counts as 0."""
+def has_stop_words(docs: DataFrame) -> Column:
+    """Whether a text's language has a list; texts without a named language count as if so."""
+    if "lang" not in docs.columns:
+        return F.lit(True)
+    language = F.lower(F.regexp_extract("lang", "^[A-Za-z]*", 0))
+    return F.coalesce(language.isin("", *STOP_WORDS), F.lit(True))
+
+
+def compile_rules(rules: tuple[Rule, ...] = RULES, listed: Column | None = None) -> Column:
+    """One boolean column that holds if every rule does; a ratio over zero counts as 0.
+
+    Where ``listed`` is false, stop words are not judged.
+    """
     def passes(rule: Rule) -> Column:
         part, whole = (F.col(name) for name in RATIOS[rule.measure])
         ratio = F.when(whole > 0, part / whole).otherwise(F.lit(0.0))
         bounds = [ratio >= rule.low] if rule.low is not None else []
         bounds += [ratio <= rule.high] if rule.high is not None else []
-        return reduce(Column.__and__, bounds, F.lit(True))
+        held = reduce(Column.__and__, bounds, F.lit(True))
+        return held if listed is None or rule.measure != "stop_word_ratio" else held | ~listed
     return reduce(Column.__and__, map(passes, rules), F.lit(True))
 
 
@@ -123,17 +136,19 @@ def measure(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_i
         *[c for c in hashed.columns if c != "_windows"], repeated.alias("n_repeat_words"))
 
 
-def judge(measured: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def judge(measured: DataFrame, rules: tuple[Rule, ...] = RULES, listed: Column | None = None) -> DataFrame:
     """Add ``base_failed`` (too short or mostly repeated) and ``kept``."""
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
     return (measured.withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & compile_rules(rules)))
+            .withColumn("kept", ~F.col("base_failed") & compile_rules(rules, listed)))
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """The measures and verdict of every document."""
-    return judge(measure(read_table(spark, folder, "documents"))).select(
+    docs = read_table(spark, folder, "documents")
+    docs = docs.select("doc_id", "text", has_stop_words(docs).alias("_listed"))
+    return judge(measure(docs, keep=("doc_id", "_listed")), listed=F.col("_listed")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "n_stop_words", "n_lines")
 
@@ -141,5 +156,6 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The documents that pass, with all their columns."""
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")
-    judged = judge(measure(docs.select(row, "text"), keep=("_row",)), rules)
+    rows = docs.select(row, "text", has_stop_words(docs).alias("_listed"))
+    judged = judge(measure(rows, keep=("_row", "_listed")), rules, F.col("_listed"))
     return judged.filter("kept").select("_row.*")

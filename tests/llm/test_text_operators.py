@@ -108,6 +108,17 @@ def test_quality_counts_equal_brute_force(odd):
     assert quality.keep_good(odd).columns == odd.columns
 
 
+def test_stop_words_only_judge_languages_with_a_list(spark, tmp_path):
+    # Made-up texts without any listed stop word.
+    text = " ".join(f"слово{i}" for i in range(80))
+    rows = [(1, text, "ru"), (2, text, "en"), (3, text, "EN-gb"), (4, text, None), (5, text, "tr_TR")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert {r.doc_id for r in quality.keep_good(docs).collect()} == {1, 5}
+    assert {r.doc_id for r in quality.quality_report(spark, str(tmp_path)).filter("kept").collect()} == {1, 5}
+    assert quality.keep_good(docs.drop("lang")).count() == 0
+
+
 def test_swapping_groups_takes_their_weight_away():
     # Made-up examples in which only toxic texts name one group.
     def row(label, text):
