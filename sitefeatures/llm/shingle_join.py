@@ -24,7 +24,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitefeatures.llm.corpus import read_table
@@ -313,7 +313,20 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_first_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group, the one with the smallest id, with all its columns."""
-    first = (link_groups(docs, size, percent).filter("doc_id = component_id")
-             .select("doc_id").distinct())
-    return docs.join(first, "doc_id", "left_semi")
+    """One row of each group, one with the smallest id, with all its columns.
+
+    Rows are told apart by id and text, so ids may be null (they come last) or shared by
+    different texts. Of a row that is repeated one stays. Texts without words have no copies
+    and all stay.
+    """
+    key = F.xxhash64("doc_id", "text")
+    groups = (link_groups(docs.select(key.alias("doc_id"), "text"), size, percent)
+              .groupBy(F.col("doc_id").alias("_key"))
+              .agg(F.first("component_id").alias("group"), (F.first("n_shingles") == 0).alias("_blank")))
+    ids = docs.select(key.alias("_key"), "doc_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_key")
+    first = (groups.join(ids, "_key").groupBy("group")
+             .agg(F.min_by(F.struct("_key", "_blank"), order).alias("row")).select("row.*"))
+    again = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
+    return (docs.withColumn("_key", key).join(first, "_key").withColumn("_again", again)
+            .filter("_blank OR _again = 1").select(*[F.col(f"`{c}`") for c in docs.columns]))

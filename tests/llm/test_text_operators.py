@@ -225,3 +225,14 @@ def test_linked_groups_equal_brute_force(spark):
     found = shingle_join.link_groups(docs, 4, 85).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {
         i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
+
+
+def test_one_row_of_each_group_stays(spark):
+    # Made-up rows: null ids, a repeated row, and an id that two different texts share.
+    near = "the old ferry left the harbour before noon with nine people and a dog on board"
+    rows = [(None, "a text of its own without any id"), (None, "another text that has no id"), (None, near),
+            (3, near), (2, near), (2, "a text that shares its id with one of a group"),
+            (5, "one row that is here twice"), (5, "one row that is here twice"), (6, None), (6, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [tuple(r) for r in shingle_join.keep_first_copies(docs).collect()]
+    assert sorted(found, key=str) == sorted([*rows[:2], *rows[4:7], *rows[8:]], key=str)
