@@ -200,20 +200,24 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             .select("node_id", F.least(F.coalesce("p", "node_id"), F.col("node_id")).alias("component_id")))
 
 
-def follow_routes(chosen: DataFrame, labels: DataFrame, max_steps: int = 100000) -> DataFrame:
+def follow_routes(chosen: DataFrame, labels: DataFrame) -> DataFrame:
     """Expand chosen paths into node sequences by following next-hop pointers.
 
     ``chosen``: ``(key..., dest, start, goal)`` where ``key`` columns identify a
     path; ``labels``: ``(node, dest, nxt)``. Returns ``(key..., step, node)``.
+    Routes of any length are followed to their goal. One with more steps than there
+    are pointers goes in a circle, which is an error.
     """
     keys = [c for c in chosen.columns if c not in ("dest", "start", "goal")]
     ptr = labels.select("node", "dest", "nxt").persist()
     walk = chosen.select(*keys, "dest", "goal", F.lit(0).alias("step"), F.col("start").alias("node"))
     steps = [walk.select(*keys, "step", "node")]
     frontier = walk.where(F.col("node") != F.col("goal")).persist()
-    for i in range(1, max_steps + 1):
-        if frontier.isEmpty():
-            break
+    most, i = ptr.count(), 0
+    while not frontier.isEmpty():
+        i += 1
+        if i > most:
+            raise RuntimeError(f"routes did not reach their goals in {most} steps")
         nxt = (frontier.join(ptr, ["node", "dest"])
                .select(*keys, "dest", "goal", F.lit(i).alias("step"), F.col("nxt").alias("node")))
         nxt = _cut(nxt, i)

@@ -1,5 +1,6 @@
 import heapq
 
+import pytest
 from pyspark.sql import functions as F
 
 from sitefeatures.operators import network as N
@@ -50,3 +51,14 @@ def test_components(spark):
     edges = spark.createDataFrame([(2, 1), (3, 2), (5, 4), (6, 5), (4, 6), (8, 8)], "src long, dst long")
     got = {r["node_id"]: r["component_id"] for r in N.connected_components(nodes, edges).collect()}
     assert got == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 4, 7: 7, 8: 8}
+
+
+def test_routes_end_at_their_goal_or_fail(spark):
+    chosen = spark.createDataFrame([(1, "s", 1, 4)], "origin_id long, dest string, start long, goal long")
+    pointers = [(1, "s", 2), (2, "s", 3), (3, "s", 4)]
+    labels = spark.createDataFrame(pointers, "node long, dest string, nxt long")
+    route = N.follow_routes(chosen, labels).orderBy("step").collect()
+    assert [r.node for r in route] == [1, 2, 3, 4]
+    circle = spark.createDataFrame([*pointers[:2], (3, "s", 1)], labels.schema)
+    with pytest.raises(RuntimeError):
+        N.follow_routes(chosen, circle)
