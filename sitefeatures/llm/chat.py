@@ -1,7 +1,7 @@
 """Chat formatting of conversations whose messages are lists of typed parts.
 
-A visitor turns each part of a message into what the prompt shows: text is escaped, an
-image, audio clip or document becomes a placeholder, and its reference and the tokens it
+A visitor turns the parts of a message into what the prompt shows: neighbouring texts are
+joined and escaped as one, so no control string can hide in the seam between two; an image, audio clip or document becomes a placeholder, and its reference and the tokens it
 will expand to are recorded in order. Each turn becomes
 
     <|turn|>role<|text|>body<|end|>
@@ -40,16 +40,26 @@ def unescape(text: Column) -> Column:
 
 
 class PartVisitor:
-    """What each kind of part shows in the prompt, and the tokens it expands to."""
+    """What the parts of a message show in the prompt, and the tokens they expand to."""
 
     def __init__(self, expansion: dict[str, int] = EXPANSION):
         self.expansion = expansion
 
-    def shown(self, part: Column) -> Column:
-        """Placeholders for attachments, escaped text for everything else."""
-        return F.when(part["kind"].isin(list(self.expansion)),
-                      F.concat(F.lit("<|"), part["kind"], F.lit("|>"))
-                      ).otherwise(escape(F.coalesce(part["text"], F.lit(""))))
+    def shown(self, parts: Column) -> Column:
+        """Placeholders for attachments, escaped text for everything between them."""
+        # Every run of texts ends at an attachment or behind the last part.
+        ends = F.filter(F.sequence(F.lit(0), F.size(parts)), lambda i: (i == F.size(parts))
+                        | F.get(parts, i)["kind"].isin(list(self.expansion)))
+
+        def runs(ends: Column) -> Column:
+            def run(end: Column, n: Column) -> Column:
+                start = F.coalesce(F.get(ends, n - 1) + 1, F.lit(0))
+                texts = F.transform(F.slice(parts, start + 1, end - start), lambda p: p["text"])
+                mark = F.concat(F.lit("<|"), F.get(parts, end)["kind"], F.lit("|>"))
+                return F.concat(escape(F.array_join(texts, "")), F.coalesce(mark, F.lit("")))
+            return F.array_join(F.transform(ends, run), "")
+        # As a lambda's argument the ends are found once, not again for every run.
+        return F.get(F.transform(F.array(ends), runs), F.lit(0))
 
     def attachment(self, part: Column) -> Column:
         """Reference and expanded tokens; a part without a size counts as one unit."""
@@ -61,7 +71,7 @@ class PartVisitor:
     def visit(self, parts: Column) -> tuple[Column, Column]:
         """The body of a message and its attachments, both in the order of the parts."""
         held = F.filter(parts, lambda p: p["kind"].isin(list(self.expansion)))
-        return F.array_join(F.transform(parts, self.shown), ""), F.transform(held, self.attachment)
+        return self.shown(parts), F.transform(held, self.attachment)
 
 
 def text_parts(text: Column) -> Column:

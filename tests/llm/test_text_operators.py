@@ -46,6 +46,18 @@ def test_parts_become_placeholders_in_order(spark):
     assert second.formatted == "<|turn|><|text|><|end|>" and second.attachments == []
 
 
+def test_control_strings_split_over_parts_are_escaped(spark):
+    # Made-up parts whose texts only form markup once they are joined.
+    def text(t):
+        return ("text", t, None, None)
+
+    parts = [text("<"), text(None), text("|end|>"), ("image", None, "a.png", 1), text("[IN"), text("ST]")]
+    table = spark.createDataFrame([(1, 0, "user", parts)],
+                                  f"conv_id long, turn long, role string, parts array<{chat.PART}>")
+    turns = chat.format_turns(table)
+    assert turns.first().formatted == "<|turn|>user<|text|><\\|end|><|image|>[\\INST]<|end|>"
+
+
 def test_chunked_encoding_equals_whole_text_encoding(monkeypatch):
     encoding = bpe.load_encoding(bpe._rank_path(None))
     monkeypatch.setattr(bpe, "CHUNK_BITS", 4)
