@@ -193,7 +193,8 @@ def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     archive = f"{ensure_checkpoint_dir(spark).rstrip('/')}/outputs/web_archive/{uuid.uuid4()}"
     write_archive(read_table(spark, folder, "pages"), archive)
     page = F.regexp_extract(F.col("metadata")[0].payload.cast("string"), "page-id: (-?[0-9]+)", 1)
-    records = read_archive(spark, archive, payloads=False).checkpoint()
+    # The join nests whole records, so fields that the report leaves out go first.
+    records = read_archive(spark, archive, payloads=False).drop("target_uri", "date").checkpoint()
     captures = assemble(records).select(
         F.nullif(page, F.lit("")).cast("long").alias("page_id"), "capture_id", "response.kind",
         "response.refers_to", "response.payload_bytes", "response.payload_digest").checkpoint()
