@@ -17,6 +17,7 @@ named are not read.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import uuid
 from collections.abc import Iterator
@@ -71,10 +72,11 @@ def with_originals(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
             .filter("refers_to IS NOT NULL AND NOT page_id <=> last").select("capture", "refers_to").distinct())
 
 
-def write_archive(pages: DataFrame, folder: str, min_bytes: int = 0) -> None:
+def write_archive(pages: DataFrame, folder: str, min_bytes: int = 0, compression: str = "gzip") -> None:
     """Write ``(page_id, url, html)`` as WARC files into a folder that does not exist yet.
 
-    Payloads of at least ``min_bytes`` that occur several times are stored once.
+    Payloads of at least ``min_bytes`` that occur several times are stored once. Files are
+    compressed as a whole; ``none`` leaves them plain, for tools that jump to single records.
     """
     html = F.coalesce("html", F.lit(""))
     url = F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20")
@@ -107,11 +109,13 @@ def write_archive(pages: DataFrame, folder: str, min_bytes: int = 0) -> None:
                        F.concat(F.lit("page-id: "), F.coalesce(F.col("page_id").cast("string"), F.lit("none"))))
     transaction = F.concat_ws(END, request, response, metadata)
     (pages.join(repeats, "capture", "left").select(transaction.alias("value"))
-     .write.option("lineSep", END).option("maxRecordsPerFile", per_file).text(folder))
+     .write.option("lineSep", END).option("maxRecordsPerFile", per_file).text(folder, compression=compression))
 
 
 def read_records(data: bytes) -> Iterator[tuple[dict[str, list[str]], bytes]]:
-    """Named fields (in lower case) and block of every record in an archive file."""
+    """Named fields (in lower case) and block of every record in an archive file, compressed or not."""
+    if data[:2] == b"\x1f\x8b":
+        data = gzip.decompress(data)
     at = 0
     while at < len(data):
         stop = data.index(END.encode(), at)
