@@ -7,9 +7,10 @@ shuffle, so a prefix is sent once for all its continuations. Each range then uni
 automata of all tasks and sums their weights. Arcs that leave one state stay in one range, at
 most one for every word there is.
 
-Two passes are made. The first counts single words; a phrase can only be frequent if its
-words are, so the second leaves out all others. They are told apart by a bit map of fixed
-size, in which a collision only keeps a word too many.
+Three passes are made: over single words, over pairs, and over longer phrases. A pair can only
+be frequent if both words are, and a longer phrase only if all its pairs are, so each pass
+leaves out whatever the one before rules out. Bit maps of fixed size tell them apart, in which
+a collision only keeps a phrase too many.
 
 The counted phrases are then composed with themselves: each cut of a phrase looks up both of
 its parts. A part that very many phrases share is broadcast, as there can be few of those.
@@ -41,10 +42,11 @@ TOP = 2000               # phrases reported per language
 NESTED_PERCENT = 80      # a phrase is dropped if a longer one holds this share of its occurrences
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 STEP_BYTES = 8_000_000   # text counted at a time
-HELD_ARCS = 4_000_000    # arcs a task unites before it hands them on
+HELD_ARCS = 2_000_000    # arcs a task unites before it hands them on
 RANGE_BYTES = 32_000_000  # text per prefix range, which bounds what is united in one place
-FLAGS = 2**26            # bits of the map of frequent words
+FLAGS = 2**26            # bits of a map of frequent words or pairs
 BLOCK_FLAGS = 32_768     # bits of one block that Spark's bitmap functions make
+PAIR_FACTOR = 31         # weighs the first word's code in a pair's
 
 KIND = np.zeros(256, np.uint8)
 KIND[list(b" \t")] = 1
@@ -75,6 +77,12 @@ class CountAutomaton:
     def __len__(self) -> int:
         return sum(len(level.word) for level in self.levels)
 
+    def padded(self, longest: int) -> CountAutomaton:
+        """The same with empty levels up to phrases of ``longest`` words."""
+        none = np.empty(0, np.int64)
+        self.levels += [Level(none, none, none) for _ in range(longest + 1 - len(self.levels))]
+        return self
+
     def restrict(self, keep: list[np.ndarray]) -> CountAutomaton:
         """Only the marked arcs and the way to them, which weighs nothing unless marked too."""
         levels, need = [], np.zeros(0, bool)
@@ -91,12 +99,9 @@ class CountAutomaton:
             level.word = np.searchsorted(used, level.word)
         return CountAutomaton(self.words.take(pa.array(used)), levels)
 
-    def hashes(self) -> np.ndarray:
-        return np.fromiter((zlib.crc32(w.encode()) for w in self.words.to_pylist()), np.uint64, len(self.words))
-
     def owners(self, ranges: int) -> list[np.ndarray]:
         """The range of every arc: words by their own prefix, longer phrases by the state they leave."""
-        words, owners, state = self.hashes(), [], np.zeros(1, np.uint64)
+        words, owners, state = word_codes("", self.words).astype(np.uint64), [], np.zeros(1, np.uint64)
         for depth, level in enumerate(self.levels):
             left = state[level.parent]
             state = (left * np.uint64(0x9E3779B97F4A7C15) + words[level.word] + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
@@ -118,32 +123,33 @@ class CountAutomaton:
         return homes, spelled
 
 
-def slots(lang: str, words: pa.Array) -> np.ndarray:
-    """Places of a language's words in the bit map."""
+def word_codes(lang: str, words: pa.Array) -> np.ndarray:
     start = zlib.crc32(f"{lang} ".encode())
-    return np.fromiter((zlib.crc32(w.encode(), start) for w in words.to_pylist()), np.int64, len(words)) % FLAGS
+    return np.fromiter((zlib.crc32(w.encode(), start) for w in words.to_pylist()), np.int64, len(words))
 
 
-def flag_words(counted: DataFrame) -> np.ndarray:
-    """Bit map of ``FLAGS`` bits with the places of all counted words set."""
+def make_flags(counted: DataFrame) -> np.ndarray:
+    """Bit map of ``FLAGS`` bits in which the place of every counted word or pair is set."""
+    code = F.aggregate(F.split("phrase", " "), F.lit(0).cast("long"), lambda code, word: code * PAIR_FACTOR + F.crc32(
+        F.concat_ws(" ", "lang", word).cast("binary")))
     # Spark's bitmap functions count from 1.
-    place = F.crc32(F.concat_ws(" ", "lang", "phrase").cast("binary")) % FLAGS + 1
-    blocks = (counted.filter("size = 1").select(place.alias("place"))
+    blocks = (counted.select((code % FLAGS + 1).alias("place"))
               .groupBy(F.bitmap_bucket_number("place").alias("block"))
               .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))).collect()
-    flags = np.zeros((FLAGS // BLOCK_FLAGS + 2, BLOCK_FLAGS // 8), np.uint8)
+    flags = np.zeros((FLAGS // BLOCK_FLAGS + 1, BLOCK_FLAGS // 8), np.uint8)
     for row in blocks:
         flags[row["block"]] = np.frombuffer(row["bits"], np.uint8)
-    return flags
+    return flags[1:].ravel()
 
 
-def has_flag(flags: np.ndarray, place: np.ndarray) -> np.ndarray:
-    block, bit = np.divmod(place, BLOCK_FLAGS)
-    return (flags[block + 1, bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+def has_flag(flags: np.ndarray, code: np.ndarray) -> np.ndarray:
+    place = code % FLAGS
+    return (flags[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def count(lang: str, text: bytes, longest: int = LONGEST, frequent: np.ndarray | None = None) -> CountAutomaton:
-    """Automaton of all phrases of one text; with ``frequent``, only of words whose bits are set."""
+def count(lang: str, text: bytes, longest: int = LONGEST, words_kept: np.ndarray | None = None,
+          pairs_kept: np.ndarray | None = None) -> CountAutomaton:
+    """Automaton of all phrases of one text, or of those whose words and pairs have their bits set."""
     raw = np.frombuffer(text, np.uint8)
     kind = KIND[raw]
     letters = kind == 0
@@ -157,21 +163,25 @@ def count(lang: str, text: bytes, longest: int = LONGEST, frequent: np.ndarray |
     ids, size = coded.indices.to_numpy().astype(np.int64), len(words)
     tally = np.bincount(ids, minlength=size)[:-1]
     automaton = CountAutomaton(words, [Level(np.zeros(1, np.int64), np.array([size - 1]), np.array([len(ids)]))])
-    kept = np.ones(size, bool)
-    if frequent is not None:
-        kept = has_flag(frequent, slots(lang, words))
-    single = np.flatnonzero(kept[:-1])
+    if len(ids) < 2 or longest < 2:
+        single = np.arange(size - 1)
+        automaton.levels.append(Level(np.zeros(len(single), np.int64), single, tally))
+        return automaton.padded(longest)
+    codes = word_codes(lang, words)
+    usable = (np.ones(size, bool) if words_kept is None else has_flag(words_kept, codes))[ids]
+    joined = np.append(usable[:-1] & usable[1:] & (piece[:-1] == piece[1:]), False)
+    if pairs_kept is not None:
+        at = np.flatnonzero(joined)
+        joined[at] = has_flag(pairs_kept, codes[ids[at]] * PAIR_FACTOR + codes[ids[at + 1]])
+    single = np.unique(ids if words_kept is None and pairs_kept is None else ids[joined])
     automaton.levels.append(Level(np.zeros(len(single), np.int64), single, tally[single]))
-    usable = kept[ids]
-    state = np.where(usable, (np.cumsum(kept) - 1)[ids], -1)
+    at = np.flatnonzero(joined)
+    state = np.searchsorted(single, ids[at])
     for n in range(2, longest + 1):
-        last = slice(n - 1, None)
-        begins = len(ids) - n + 1
-        at = np.flatnonzero((state[:begins] >= 0) & usable[last] & (piece[:begins] == piece[last])) if begins > 0 else np.empty(0, int)
-        arcs, own, weight = np.unique(state[at] * size + ids[at + n - 1], return_inverse=True, return_counts=True)
+        arcs, state, weight = np.unique(state * size + ids[at + n - 1], return_inverse=True, return_counts=True)
         automaton.levels.append(Level(arcs // size, arcs % size, weight))
-        state = np.full(len(ids), -1)
-        state[at] = own
+        onwards = joined[at + n - 1]
+        at, state = at[onwards], state[onwards]
     return automaton
 
 
@@ -216,17 +226,22 @@ def _steps(texts: Iterable[str | None]) -> Iterator[bytes]:
 
 def _packed(arrays: list[np.ndarray]) -> bytes:
     """Numbers with equal bytes side by side, which compress well."""
-    return zlib.compress(np.concatenate(arrays).astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    planes = np.concatenate(arrays).astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return pa.compress(planes, "zstd", asbytes=True)
 
 
 def _unpacked(data: bytes, sizes: list[int]) -> list[np.ndarray]:
-    flat = np.frombuffer(zlib.decompress(data), np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+    planes = np.frombuffer(pa.decompress(data, 8 * sum(sizes), "zstd"), np.uint8)
+    flat = planes.reshape(8, -1).T.copy().view("<i8").ravel()
     return np.split(flat, np.cumsum(sizes)[:-1])
 
 
-def _shards(automaton: CountAutomaton, ranges: int) -> Iterator[pa.RecordBatch]:
-    owners = automaton.owners(ranges)
+def _shards(automaton: CountAutomaton, ranges: int, shortest: int) -> Iterator[pa.RecordBatch]:
+    """The automaton split by prefix range; arcs below level ``shortest`` only lead the way."""
+    owners = [own if depth >= shortest else np.full(len(own), -1) for depth, own in enumerate(automaton.owners(ranges))]
     for r in np.unique(np.concatenate(owners)).tolist():
+        if r < 0:
+            continue
         part = automaton.restrict([own == r for own in owners])
         columns = [_packed([getattr(level, name) for level in part.levels]) for name in ("parent", "word", "weight")]
         yield pa.RecordBatch.from_arrays(
@@ -236,12 +251,14 @@ def _shards(automaton: CountAutomaton, ranges: int) -> Iterator[pa.RecordBatch]:
             ["range", "words", "sizes", "parents", "arcs", "weights"])
 
 
-def count_phrases(docs: DataFrame, longest: int, least: int, ranges: int,
-                  frequent: Broadcast | None = None) -> DataFrame:
-    """``(lang, phrase, size, n)`` of all phrases up to ``longest`` words with ``least`` occurrences.
+def count_phrases(docs: DataFrame, shortest: int, longest: int, least: int, ranges: int,
+                  words_kept: Broadcast | None = None, pairs_kept: Broadcast | None = None) -> DataFrame:
+    """``(lang, phrase, size, n)`` of phrases of some lengths with ``least`` occurrences.
 
     A row of size 0 counts all words of its language.
     """
+    kept = lambda flags: flags.value if flags else None
+
     def build(batches):
         held: list[CountAutomaton] = []
         for batch in batches:
@@ -249,12 +266,12 @@ def count_phrases(docs: DataFrame, longest: int, least: int, ranges: int,
             for lang in pc.unique(langs).to_pylist():
                 texts = batch.column("text").filter(pc.equal(langs, lang))
                 for text in _steps(t.as_py() for t in texts):
-                    held.append(count(lang, text, longest, frequent.value if frequent else None))
+                    held.append(count(lang, text, longest, kept(words_kept), kept(pairs_kept)))
                     if sum(map(len, held)) > HELD_ARCS:
-                        yield from _shards(unite(held), ranges)
+                        yield from _shards(unite(held), ranges, shortest)
                         held = []
         if held:
-            yield from _shards(unite(held), ranges)
+            yield from _shards(unite(held), ranges, shortest)
 
     def total(table: pa.Table) -> pa.Table:
         held, size = [], 0
@@ -280,14 +297,16 @@ def count_phrases(docs: DataFrame, longest: int, least: int, ranges: int,
 
 
 def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST) -> DataFrame:
-    """As :func:`count_phrases`, stored, with frequent words found first."""
+    """As :func:`count_phrases` for all lengths, stored."""
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = size // RANGE_BYTES + 1
-    words = count_phrases(docs, 1, least, ranges)
-    frequent = spark.sparkContext.broadcast(flag_words(words))
-    return count_phrases(docs, longest, least, ranges, frequent).checkpoint()
+    flags = lambda counted: spark.sparkContext.broadcast(make_flags(counted))
+    words = count_phrases(docs, 0, 1, least, ranges).checkpoint()
+    pairs = count_phrases(docs, 2, 2, least, ranges, words_kept=flags(words.filter("size = 1"))).checkpoint()
+    longer = count_phrases(docs, 3, longest, least, ranges, pairs_kept=flags(pairs)).checkpoint()
+    return words.union(pairs).union(longer)
 
 
 def score(counted: DataFrame) -> DataFrame:
