@@ -34,6 +34,8 @@ END_OF_TEXT = "<|endoftext|>"
 
 # A space between a visible ASCII character and a letter always starts a new token.
 WORD_GAP = re.compile(r"(?<=[!-~]) (?=[A-Za-z])")
+# White space as the split pattern knows it. Its look-ahead fails on very long runs.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 CHUNK_BITS = 10          # a chunk has about 2**10 characters
 CACHED_CHARS = 8_000_000  # characters of chunk bodies that a task remembers
 BATCH_CHARS = 4_000_000   # characters per batch handed back to Spark
@@ -88,7 +90,18 @@ class ChunkEncoder:
         self.reused = 0
 
     def _encode(self, text: str) -> np.ndarray:
-        return self.encoding.encode_to_numpy(text, allowed_special="all").astype(np.int32)
+        """Ids of a text; very long white space is encoded apart, without its last character.
+
+        By the split rule that character belongs to the next word, if there is one.
+        """
+        parts, done = [], 0
+        for space in LONG_SPACE.finditer(text):
+            end = space.end() - (space.end() < len(text))
+            parts.append(self.encoding.encode_to_numpy(text[done:space.start()], allowed_special="all"))
+            parts.append(np.array(self.encoding._encode_single_piece(text[space.start():end]), np.int32))
+            done = end
+        parts.append(self.encoding.encode_to_numpy(text[done:], allowed_special="all"))
+        return np.concatenate(parts).astype(np.int32)
 
     def __call__(self, text: str | None) -> np.ndarray:
         parts = []

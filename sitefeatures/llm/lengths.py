@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sitefeatures.llm.bpe import count_tokens
 from sitefeatures.llm.corpus import read_table
+from sitefeatures.session import ensure_checkpoint_dir
 
 BLOCK = 1024
 
@@ -60,6 +61,10 @@ def limits(counted: DataFrame) -> DataFrame:
 
 
 def context_limits(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """What every possible context limit would keep of the documents."""
+    """What every possible context limit would keep of the documents.
+
+    The histogram is read twice, so it is checkpointed and every text is encoded once.
+    """
+    ensure_checkpoint_dir(spark)
     docs = read_table(spark, folder, "documents")
-    return limits(histogram(count_tokens(docs, tokenizer_dir=tokenizer_dir)))
+    return limits(histogram(count_tokens(docs, tokenizer_dir=tokenizer_dir)).checkpoint())
