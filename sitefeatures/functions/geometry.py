@@ -156,65 +156,20 @@ def contains(geom: str, pt: str) -> Column:
 
 # ---------------------------------------------------------------- area, centroid
 
-def _ring_sums_sql(ring: str, ox: str, oy: str) -> str:
-    """Shoelace sums of a ring relative to (ox, oy): 2A, 6A*cx, 6A*cy."""
-    acc, e = _v("acc"), _v("e")
-    ax, ay = f"({e}.ax - {ox})", f"({e}.ay - {oy})"
-    bx, by = f"({e}.bx - {ox})", f"({e}.by - {oy})"
-    c = f"({ax} * {by} - {bx} * {ay})"
-    return (f"aggregate({ring_edges_sql(ring)}, named_struct('a2', 0.0D, 'mx', 0.0D, 'my', 0.0D), "
-            f"({acc}, {e}) -> named_struct('a2', {acc}.a2 + {c}, "
-            f"'mx', {acc}.mx + ({ax} + {bx}) * {c}, 'my', {acc}.my + ({ay} + {by}) * {c}))")
-
-
-def _depth_signs_sql(geom: str) -> str:
-    """+1 for rings at even nesting depth, -1 at odd depth (holes).
-
-    Depth is the number of other rings that a ring lies in. Rings may touch, so a ring lies
-    in another when any of its vertices or edge midpoints is strictly inside.
-    A single-ring polygon skips the nested test.
-    """
-    r, i, j, e, f, p = _v("r"), _v("i"), _v("j"), _v("e"), _v("f"), _v("p")
-    other = ring_edges_sql(f"{geom}[{j}]")
-    points = (f"flatten(transform({ring_edges_sql(r)}, {e} -> array(named_struct('x', {e}.ax, 'y', {e}.ay), "
-              f"named_struct('x', ({e}.ax + {e}.bx) / 2, 'y', ({e}.ay + {e}.by) / 2))))")
-    strictly_in = (f"({crossings_sql(f, f'{p}.x', f'{p}.y')} % 2 = 1 "
-                   f"AND NOT {on_boundary_sql(f, f'{p}.x', f'{p}.y')})")
-    # The other ring's edges are bound to a name once, not built anew for each point.
-    inside = f"exists(array({other}), {f} -> exists({points}, {p} -> {strictly_in}))"
-    depth = f"size(filter(sequence(0, greatest(size({geom}) - 1, 0)), {j} -> {j} != {i} AND {j} < size({geom}) AND {inside}))"
-    return (f"CASE WHEN size({geom}) <= 1 THEN array_repeat(1.0D, size({geom})) "
-            f"ELSE transform({geom}, ({r}, {i}) -> CASE WHEN {depth} % 2 = 0 THEN 1.0D ELSE -1.0D END) END")
-
-
 def with_area_centroid(df: DataFrame, geom: str = "geom", out: str = "ac") -> DataFrame:
     """Add ``out = struct<area, cx, cy>``: even-odd region area (square degrees) and centroid.
 
-    Each ring's signed shoelace area is weighted +1 or -1 by nesting depth parity,
-    so holes subtract whatever their orientation. Sums are taken relative to the
-    first vertex for precision. A region of zero area gives null cx and cy.
-    The work is split over two projections so that every array aggregate runs
-    once per row.
+    Rings may nest, touch, overlap or cross, in any direction. A region of zero area gives
+    null cx and cy, a missing or empty polygon a null struct.
     """
+    from sitefeatures.functions import regions as R
     g = _q(geom)
-    tmp = f"_{out}_o"
-    df = df.withColumn(tmp, F.expr(f"element_at(element_at({g}, 1), 1)"))
-    ox, oy = f"`{tmp}`.x", f"`{tmp}`.y"
-    r, s, w, acc, fin = _v("r"), _v("s"), _v("w"), _v("acc"), _v("f")
-    sums = f"transform({g}, {r} -> {_ring_sums_sql(r, ox, oy)})"
-    signed = (f"zip_with({sums}, {_depth_signs_sql(g)}, ({s}, {w}) -> named_struct("
-              f"'a2', abs({s}.a2) * {w}, 'mx', signum({s}.a2) * {w} * {s}.mx, "
-              f"'my', signum({s}.a2) * {w} * {s}.my))")
-    total = (f"aggregate({signed}, named_struct('a2', 0.0D, 'mx', 0.0D, 'my', 0.0D), "
-             f"({acc}, {s}) -> named_struct('a2', {acc}.a2 + {s}.a2, 'mx', {acc}.mx + {s}.mx, "
-             f"'my', {acc}.my + {s}.my), "
-             f"{fin} -> named_struct('area', {fin}.a2 / 2.0D, "
-             f"'cx', CASE WHEN {fin}.a2 != 0 THEN {ox} + {fin}.mx / (3.0D * {fin}.a2) END, "
-             f"'cy', CASE WHEN {fin}.a2 != 0 THEN {oy} + {fin}.my / (3.0D * {fin}.a2) END))")
-    expr = f"CASE WHEN {g} IS NULL OR size({g}) = 0 THEN NULL ELSE {total} END"
-    # Out of an exploded array of one, the sums are worked out once a row; as a plain column
+    # Out of an exploded array of one, the edges are worked out once a row; as plain columns
     # every later filter and field access would work them out again.
-    return df.withColumn(out, F.explode(F.array(F.expr(expr)))).drop(tmp)
+    df = df.withColumn(f"_{out}_e", F.explode(F.array(F.expr(
+        f"CASE WHEN size({g}) > 0 THEN {R.signed_edges_sql(g)} END"))))
+    expr = f"CASE WHEN `_{out}_e` IS NOT NULL THEN {R.area_centroid_sql(f'`_{out}_e`')} END"
+    return df.withColumn(out, F.explode(F.array(F.expr(expr)))).drop(f"_{out}_e")
 
 
 def with_centroid(df: DataFrame, geom: str = "geom", out: str = "centre") -> DataFrame:

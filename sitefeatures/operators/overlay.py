@@ -1,196 +1,66 @@
-"""Polygon overlay: candidate pairs and exact intersection areas.
+"""Polygon overlay: pairs of regions that may meet, and the exact area they share.
 
-Pairs whose bounding boxes overlap are found with a grid-cell equi join; a pair
-is kept only in the cell holding the lower-left corner of the two boxes'
-overlap, so each pair appears once without a global distinct. The area of the
-intersection of two even-odd regions is then computed per pair by a small,
-vectorised numpy helper run through an Arrow-batched pandas UDF (batches of
-pairs, never whole tables or groups).
-
-Area by boundary integral
--------------------------
-With every ring oriented so that the region lies on its left (outer rings
-counter-clockwise, holes clockwise, by nesting depth), the intersection's
-boundary is made of the pieces of A's boundary inside B and of B's boundary
-inside A. Splitting each edge where the other polygon's edges cross it and
-testing the midpoint of each piece, the area is the shoelace sum over the kept
-pieces. Boundary pieces shared by both polygons are counted once when they run
-the same way and not at all when they run opposite ways.
+Pairs whose bounding boxes overlap are found with a grid-cell equi join; a pair is kept only in
+the cell holding the lower-left corner of the two boxes' overlap, so each pair appears once
+without a global distinct. The shared area of two even-odd regions is a column expression over
+their signed edges (see :mod:`sitefeatures.functions.regions`).
 """
 
 from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitefeatures.functions import geometry as G
+from sitefeatures.functions import regions as R
 
-_TOL = 1e-9
-
-
-def _rings_from_xy(xs, ys) -> list[np.ndarray]:
-    rings = []
-    if xs is None:
-        return rings
-    for rx, ry in zip(xs, ys):
-        if rx is None or len(rx) < 3:
-            continue
-        pts = np.column_stack([np.asarray(rx, dtype=float), np.asarray(ry, dtype=float)])
-        if pts[0, 0] != pts[-1, 0] or pts[0, 1] != pts[-1, 1]:
-            pts = np.vstack([pts, pts[:1]])
-        rings.append(pts)
-    return rings
-
-
-def _ring_edges(pts: np.ndarray) -> np.ndarray:
-    e = np.hstack([pts[:-1], pts[1:]])
-    keep = (e[:, 0] != e[:, 2]) | (e[:, 1] != e[:, 3])
-    return e[keep]
-
-
-def _crossings(px: np.ndarray, py: np.ndarray, e: np.ndarray) -> np.ndarray:
-    ax, ay, bx, by = (e[:, i][None, :] for i in range(4))
-    pxx, pyy = px[:, None], py[:, None]
-    straddle = (ay > pyy) != (by > pyy)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        xat = ax + (pyy - ay) * (bx - ax) / (by - ay)
-    return np.sum(straddle & (pxx < xat), axis=1)
-
-
-def oriented_edges(rings: list[np.ndarray]) -> np.ndarray:
-    """Edges of an even-odd region oriented with the region on their left."""
-    out = []
-    for i, pts in enumerate(rings):
-        e = _ring_edges(pts)
-        if len(e) == 0:
-            continue
-        depth = 0
-        for j, other in enumerate(rings):
-            if j != i:
-                oe = _ring_edges(other)
-                if len(oe) and _crossings(pts[:1, 0], pts[:1, 1], oe)[0] % 2 == 1:
-                    depth += 1
-        signed = np.sum(e[:, 0] * e[:, 3] - e[:, 2] * e[:, 1])
-        want_ccw = depth % 2 == 0
-        if (signed > 0) != want_ccw:
-            e = e[::-1][:, [2, 3, 0, 1]]
-        out.append(e)
-    return np.vstack(out) if out else np.zeros((0, 4))
-
-
-def _boundary_sum(e1: np.ndarray, e2: np.ndarray, keep_shared: bool) -> float:
-    """Shoelace sum over the pieces of boundary e1 that lie inside region e2."""
-    if len(e1) == 0 or len(e2) == 0:
-        return 0.0
-    p = e1[:, :2]
-    r = e1[:, 2:] - p
-    q = e2[:, :2]
-    s = e2[:, 2:] - q
-    qp_x = q[None, :, 0] - p[:, None, 0]
-    qp_y = q[None, :, 1] - p[:, None, 1]
-    denom = r[:, None, 0] * s[None, :, 1] - r[:, None, 1] * s[None, :, 0]
-    with np.errstate(divide="ignore", invalid="ignore"):
-        t = (qp_x * s[None, :, 1] - qp_y * s[None, :, 0]) / denom
-        u = (qp_x * r[:, None, 1] - qp_y * r[:, None, 0]) / denom
-    t_cross = np.where((denom != 0) & (t > 0) & (t < 1) & (u >= 0) & (u <= 1), t, np.nan)
-    # Vertices of e2 lying on an edge of e1 also split it (T-junctions, overlaps).
-    rr = np.sum(r * r, axis=1)[:, None]
-    tv = (qp_x * r[:, None, 0] + qp_y * r[:, None, 1]) / rr
-    dist = np.abs(r[:, None, 0] * qp_y - r[:, None, 1] * qp_x) / np.sqrt(rr)
-    t_vert = np.where((dist < _TOL) & (tv > 0) & (tv < 1), tv, np.nan)
-    n = len(e1)
-    ts = np.hstack([np.zeros((n, 1)), t_cross, t_vert, np.ones((n, 1))])
-    ts.sort(axis=1)
-    t0, t1 = ts[:, :-1], ts[:, 1:]
-    valid = ~np.isnan(t0) & ~np.isnan(t1) & (t1 - t0 > 1e-12)
-    rows = np.nonzero(valid)
-    a0, a1 = t0[rows], t1[rows]
-    base, vec = p[rows[0]], r[rows[0]]
-    x0, y0 = base[:, 0] + a0 * vec[:, 0], base[:, 1] + a0 * vec[:, 1]
-    x1, y1 = base[:, 0] + a1 * vec[:, 0], base[:, 1] + a1 * vec[:, 1]
-    mx, my = (x0 + x1) / 2, (y0 + y1) / 2
-    # Is the midpoint on a boundary edge of e2, and which way does that edge run?
-    sx, sy = s[None, :, 0], s[None, :, 1]
-    qx, qy = q[None, :, 0], q[None, :, 1]
-    ss = np.sum(s * s, axis=1)[None, :]
-    tt = np.clip(((mx[:, None] - qx) * sx + (my[:, None] - qy) * sy) / ss, 0, 1)
-    dx = mx[:, None] - (qx + tt * sx)
-    dy = my[:, None] - (qy + tt * sy)
-    on = (dx * dx + dy * dy) < _TOL * _TOL
-    shared = on.any(axis=1)
-    same_dir = (on & ((vec[:, 0:1] * sx + vec[:, 1:2] * sy) > 0)).any(axis=1)
-    inside = (_crossings(mx, my, e2) % 2 == 1)
-    keep = np.where(shared, same_dir & keep_shared, inside)
-    return float(np.sum((x0 * y1 - x1 * y0)[keep]) / 2.0)
-
-
-def intersection_area(a_rings: list[np.ndarray], b_rings: list[np.ndarray]) -> float:
-    """Planar area of the intersection of two even-odd regions."""
-    if not a_rings or not b_rings:
-        return 0.0
-    ox = min(r[:, 0].min() for r in a_rings)
-    oy = min(r[:, 1].min() for r in a_rings)
-    a = [r - [ox, oy] for r in a_rings]
-    b = [r - [ox, oy] for r in b_rings]
-    ea, eb = oriented_edges(a), oriented_edges(b)
-    return max(0.0, _boundary_sum(ea, eb, True) + _boundary_sum(eb, ea, False))
-
-
-def _area_batch(ax: pd.Series, ay: pd.Series, bx: pd.Series, by: pd.Series) -> pd.Series:
-    out = np.empty(len(ax))
-    for i in range(len(ax)):
-        out[i] = intersection_area(_rings_from_xy(ax.iat[i], ay.iat[i]), _rings_from_xy(bx.iat[i], by.iat[i]))
-    return pd.Series(out)
-
-
-def overlap_area_udf():
-    return F.pandas_udf(_area_batch, "double")
-
+# Overlaps below this share of the smaller region are rounding noise of borders that touch.
+TOUCHING = 1e-11
 
-def _xy(geom: str, coord: str) -> str:
-    r, p = G._v("r"), G._v("p")
-    return f"transform({geom}, {r} -> transform({r}, {p} -> {p}.{coord}))"
 
+def with_region(df: DataFrame, geom: str = "geom", out: str = "region") -> DataFrame:
+    """Add ``out = struct<box, edges, area>``, worked out once a row; rows without a polygon go."""
+    g = G.col_sql(geom)
+    edges, numbers, box = f"_{out}_edges", f"_{out}_numbers", G._v("box")
+    # Exploded arrays of one are worked out once a row. They hold no struct, whose fields the
+    # optimiser would try to read from below the explode.
+    df = df.where(F.expr(f"{g} IS NOT NULL AND size(flatten({g})) > 0"))
+    df = df.withColumn(edges, F.explode(F.array(F.expr(R.signed_edges_sql(g)))))
+    df = df.withColumn(numbers, F.explode(F.array(F.expr(R.let_sql(
+        G.bbox_sql(g), box, f"array({box}.minx, {box}.miny, {box}.maxx, {box}.maxy, ({R.area_centroid_sql(edges)}).area)")))))
+    sides = ", ".join(f"'{side}', {numbers}[{i}]" for i, side in enumerate(("minx", "miny", "maxx", "maxy")))
+    return df.withColumn(out, F.expr(
+        f"named_struct('box', named_struct({sides}), 'edges', {edges}, 'area', {numbers}[4])")).drop(edges, numbers)
 
-def overlap_area(a_geom: str, b_geom: str):
-    """Column: intersection area of two polygon columns (square degrees)."""
-    return overlap_area_udf()(F.expr(_xy(a_geom, "x")), F.expr(_xy(a_geom, "y")),
-                              F.expr(_xy(b_geom, "x")), F.expr(_xy(b_geom, "y")))
 
+def overlap_area(a: str, b: str) -> Column:
+    """Shared area (square degrees) of two region columns, 0 for regions that only touch."""
+    area, v = R.overlap_area_sql(f"{a}.edges", f"{b}.edges", f"{b}.box", f"{b}.area"), G._v("v")
+    return F.expr(R.let_sql(area, v, f"CASE WHEN {v} > {TOUCHING!r}D * least({a}.area, {b}.area) THEN {v} ELSE 0.0D END"))
 
-def bbox_pairs(left: DataFrame, right: DataFrame, left_geom: str, right_geom: str,
-               cell: float | None = None) -> DataFrame:
-    """Pairs of rows whose polygon bounding boxes overlap (each pair once).
 
-    Both sides are exploded over the grid cells of their boxes and joined on the
-    cell; the pair is kept only in the cell holding the lower-left corner of the
-    boxes' overlap.
-    """
+def region_pairs(left: DataFrame, right: DataFrame, left_region: str, right_region: str,
+                 cell: float | None = None) -> DataFrame:
+    """Pairs of rows whose regions' bounding boxes overlap (each pair once)."""
     if cell is None:
-        row = left.select(G.bbox(left_geom).alias("bb")).agg(
-            F.avg(F.greatest(F.col("bb.maxx") - F.col("bb.minx"), F.col("bb.maxy") - F.col("bb.miny")))
-            .alias("side")).first()
-        side = row["side"] if row and row["side"] else 1.0
+        box = f"{left_region}.box"
+        side = left.agg(F.expr(f"avg(greatest({box}.maxx - {box}.minx, {box}.maxy - {box}.miny))")).first()[0] or 1.0
         cell = max(side, 1e-6) if math.isfinite(side) else 1.0
     s = repr(float(cell)) + "D"
 
-    def cells(df: DataFrame, geom: str, tag: str) -> DataFrame:
-        b = df.withColumn(f"_bb{tag}", G.bbox(geom))
-        return b.withColumn(f"_c{tag}", F.expr(
-            f"explode(flatten(transform(sequence(CAST(floor(_bb{tag}.minx / {s}) AS BIGINT), "
-            f"CAST(floor(_bb{tag}.maxx / {s}) AS BIGINT)), cx -> transform(sequence("
-            f"CAST(floor(_bb{tag}.miny / {s}) AS BIGINT), CAST(floor(_bb{tag}.maxy / {s}) AS BIGINT)), "
+    def cells(df: DataFrame, region: str, tag: str) -> DataFrame:
+        b = f"{region}.box"
+        return df.withColumn(f"_c{tag}", F.expr(
+            f"explode(flatten(transform(sequence(CAST(floor({b}.minx / {s}) AS BIGINT), "
+            f"CAST(floor({b}.maxx / {s}) AS BIGINT)), cx -> transform(sequence("
+            f"CAST(floor({b}.miny / {s}) AS BIGINT), CAST(floor({b}.maxy / {s}) AS BIGINT)), "
             f"cy -> named_struct('cx', cx, 'cy', cy)))))"))
 
-    lc = cells(left, left_geom, "l")
-    rc = cells(right, right_geom, "r")
-    j = lc.join(rc, (F.col("_cl.cx") == F.col("_cr.cx")) & (F.col("_cl.cy") == F.col("_cr.cy")))
-    j = j.where(F.expr("_bbl.minx <= _bbr.maxx AND _bbr.minx <= _bbl.maxx AND "
-                       "_bbl.miny <= _bbr.maxy AND _bbr.miny <= _bbl.maxy"))
-    j = j.where(F.expr(f"_cl.cx = CAST(floor(greatest(_bbl.minx, _bbr.minx) / {s}) AS BIGINT) AND "
-                       f"_cl.cy = CAST(floor(greatest(_bbl.miny, _bbr.miny) / {s}) AS BIGINT)"))
-    return j.drop("_bbl", "_bbr", "_cl", "_cr")
+    pairs = cells(left, left_region, "l").join(cells(right, right_region, "r"), F.expr("_cl.cx = _cr.cx AND _cl.cy = _cr.cy"))
+    l, r = f"{left_region}.box", f"{right_region}.box"
+    return pairs.where(F.expr(
+        f"{l}.minx <= {r}.maxx AND {r}.minx <= {l}.maxx AND {l}.miny <= {r}.maxy AND {r}.miny <= {l}.maxy "
+        f"AND _cl.cx = CAST(floor(greatest({l}.minx, {r}.minx) / {s}) AS BIGINT) "
+        f"AND _cl.cy = CAST(floor(greatest({l}.miny, {r}.miny) / {s}) AS BIGINT)")).drop("_cl", "_cr")

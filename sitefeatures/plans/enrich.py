@@ -17,8 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sitefeatures.functions import geometry as G
-from sitefeatures.operators.overlay import bbox_pairs, overlap_area
+from sitefeatures.operators.overlay import overlap_area, region_pairs, with_region
 from sitefeatures.plans import layers as L
 from sitefeatures.plans.geography import assign_level
 from sitefeatures.sources.aoi import aoi_regions
@@ -30,8 +29,9 @@ def load_catalog(t: Tables) -> list[dict]:
 
 
 def sources_with_demographics(t: Tables) -> DataFrame:
-    bg = L.geographies_of_level(t, L.BLOCK_GROUP).select(F.col("geo_id").alias("src_id"), F.col("geom").alias("src_geom"))
-    bg = G.with_area_centroid(bg, "src_geom", "_ac").withColumn("src_area", F.col("_ac.area")).drop("_ac")
+    """Block groups as ``(src_id, src_region)`` with their demographics."""
+    bg = with_region(L.geographies_of_level(t, L.BLOCK_GROUP), "geom", "src_region").select(
+        F.col("geo_id").alias("src_id"), "src_region")
     demo = L.demographics(t).withColumnRenamed("geo_id", "src_id")
     return bg.join(demo, "src_id", "left")
 
@@ -40,18 +40,17 @@ def apportion(targets: DataFrame, target_key: str, sources: DataFrame, catalog:
               variables: list[str], target_geom: str = "geom") -> DataFrame:
     """Apportion ``variables`` from ``sources`` onto ``targets``; one row per target key.
 
-    ``sources`` needs ``src_id, src_geom, src_area`` and the variable columns.
+    ``sources`` needs ``src_id, src_region`` and the variable columns.
     """
     kinds = {c["variable"]: c for c in catalog}
     need = set(variables) | {kinds[v]["weight_variable"] for v in variables
                              if kinds[v]["kind"] != "count" and kinds[v]["weight_variable"]}
-    src = sources.select("src_id", "src_geom", "src_area", *sorted(need))
-    tgt = targets.select(target_key, F.col(target_geom).alias("tgt_geom"))
-    pairs = bbox_pairs(tgt, src, "tgt_geom", "src_geom")
-    pairs = pairs.withColumn("_ov", overlap_area("tgt_geom", "src_geom"))
-    pairs = (pairs.where(F.col("_ov") > 0)
-             .withColumn("w", F.expr("try_divide(_ov, src_area)"))
-             .drop("tgt_geom", "src_geom")).persist()
+    src = sources.select("src_id", "src_region", *sorted(need))
+    tgt = with_region(targets.select(target_key, target_geom), target_geom, "tgt_region").drop(target_geom)
+    pairs = (region_pairs(tgt, src, "tgt_region", "src_region")
+             .withColumn("_ov", F.explode(F.array(overlap_area("tgt_region", "src_region"))))
+             .where(F.col("_ov") > 0).withColumn("w", F.expr("_ov / src_region.area"))
+             .drop("tgt_region", "src_region")).persist()
     return combine(pairs, targets.select(target_key).distinct(), target_key, catalog, variables)
 
 
@@ -148,12 +147,12 @@ def aoi_overlaps(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of AOIs whose regions share positive area, with the overlap area."""
     t = Tables(spark, root)
     aois = aoi_regions(t.aoi)
-    a = aois.select(F.col("aoi_id").alias("aoi_id_a"), F.col("geom").alias("ga"))
-    b = aois.select(F.col("aoi_id").alias("aoi_id_b"), F.col("geom").alias("gb"))
-    pairs = bbox_pairs(a, b, "ga", "gb").where(F.col("aoi_id_a") < F.col("aoi_id_b"))
-    pairs = pairs.withColumn("overlap_area_sq_deg", overlap_area("ga", "gb"))
-    return pairs.where(F.col("overlap_area_sq_deg") > 0).select(
-        "aoi_id_a", "aoi_id_b", "overlap_area_sq_deg")
+    shapes = with_region(aois).select("aoi_id", "region")
+    a, b = (shapes.toDF(f"aoi_id_{side}", f"region_{side}") for side in "ab")
+    # The order of ids goes into the areas, so that the costly part only runs for pairs in order.
+    area = F.when(F.col("aoi_id_a") < F.col("aoi_id_b"), overlap_area("region_a", "region_b"))
+    return (region_pairs(a, b, "region_a", "region_b").select("aoi_id_a", "aoi_id_b", area.alias("overlap_area_sq_deg"))
+            .where(F.col("overlap_area_sq_deg") > 0))
 
 
 def enrich_listing(spark: SparkSession, root: str, keep_input_fields: bool = True,

@@ -1,124 +1,56 @@
-"""The AOI mask: the globe (-180..180, -90..90) minus the union of all AOI regions.
-
-The plane is cut into vertical columns, and each column into slabs at every
-AOI vertex and every edge crossing inside it, so that within a slab no two
-edges cross and the edges are ordered by height. Walking up a slab, each edge
-flips the even-odd parity of its own AOI; a running sum of +1 (an AOI's parity
-turns odd) and -1 (turns even) gives how many AOIs cover each height. The
-spans at depth 0 are the mask's pieces: trapezoids with two vertical sides.
-Columns without any AOI edge become whole-height rectangles.
-
-Everything is windows partitioned by column or slab; only the short list of
-occupied columns (at most 360 / column width entries) is ordered globally.
-"""
+"""Areas of interest as one map: the ground they share, and the globe outside them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitefeatures.functions import geometry as G
+from sitefeatures.operators.overlay import overlap_area, region_pairs, with_region
+from sitefeatures.operators.subdivision import faces, ring, untouched
+from sitefeatures.plans.enrich import sources_with_demographics
+from sitefeatures.plans.outputs import worked_out
 from sitefeatures.sources.aoi import aoi_regions
 from sitefeatures.sources.tables import Tables
 
+SIDES = ("x0", "x1", "low0", "low1", "high0", "high1")
+LEAST_PART = 1e-9     # square degrees; smaller parts are slivers of borders that all but coincide
 
-def _rect(x0: str, y0: str, x1: str, y1: str) -> str:
-    pts = [(x0, y0), (x1, y0), (x1, y1), (x0, y1), (x0, y0)]
-    return "array(array(" + ", ".join(f"named_struct('x', {x}, 'y', {y})" for x, y in pts) + "))"
 
-
-def mask_pieces(aois: DataFrame, column_width: float | None = None) -> DataFrame:
-    """Mask polygons (``geom``) for AOI regions ``(aoi_id, geom)`` in degrees."""
-    spark = aois.sparkSession
-    e_sql = G.polygon_edges_sql("geom")
-    edges = (aois.select("aoi_id", F.expr(f"explode({e_sql}) AS e"))
-             .select("aoi_id", F.expr("least(e.ax, e.bx) AS x_lo"), F.expr("greatest(e.ax, e.bx) AS x_hi"),
-                     F.expr("CASE WHEN e.ax <= e.bx THEN e.ay ELSE e.by END AS y_lo_end"),
-                     F.expr("CASE WHEN e.ax <= e.bx THEN e.by ELSE e.ay END AS y_hi_end"))
-             .where(F.col("x_hi") > F.col("x_lo"))).persist()
-    if column_width is None:
-        row = aois.select(G.bbox("geom").alias("bb")).agg(
-            F.avg(F.col("bb.maxx") - F.col("bb.minx")).alias("w")).first()
-        w = row["w"] if row and row["w"] else 1.0
-        column_width = max(w / 4.0, 360.0 / 1_000_000)
-    c = float(column_width)
-    cs = repr(c) + "D"
-    # Edges spread over the columns they cross.
-    ec = edges.withColumn("col", F.expr(
-        f"explode(sequence(CAST(floor(x_lo / {cs}) AS BIGINT), CAST(floor(x_hi / {cs}) AS BIGINT)))"))
-    # Edge crossings: pairs of edges in the same column whose x-ranges overlap.
-    a = ec.alias("a")
-    b = ec.alias("b")
-    pairs = a.join(b, (F.col("a.col") == F.col("b.col")) & (F.col("a.x_lo") < F.col("b.x_hi"))
-                   & (F.col("b.x_lo") < F.col("a.x_hi"))
-                   & ((F.col("a.aoi_id") < F.col("b.aoi_id"))
-                      | ((F.col("a.aoi_id") == F.col("b.aoi_id")) & (F.col("a.x_lo") < F.col("b.x_lo")))))
-    # Solve ya(x) = yb(x) on the common x-range.
-    slope = lambda t: f"(({t}.y_hi_end - {t}.y_lo_end) / ({t}.x_hi - {t}.x_lo))"
-    xi = (f"(({slope('b')} * b.x_lo - b.y_lo_end) - ({slope('a')} * a.x_lo - a.y_lo_end)) "
-          f"/ ({slope('b')} - {slope('a')})")
-    cross = (pairs.select("a.col", F.expr(f"CASE WHEN {slope('a')} != {slope('b')} THEN {xi} END").alias("x"),
-                          F.expr("greatest(a.x_lo, b.x_lo)").alias("lo"), F.expr("least(a.x_hi, b.x_hi)").alias("hi"))
-             .where(F.col("x").isNotNull() & (F.col("x") > F.col("lo")) & (F.col("x") < F.col("hi")))
-             .select("col", "x"))
-    verts = (ec.select("col", F.col("x_lo").alias("x")).unionByName(ec.select("col", F.col("x_hi").alias("x"))))
-    cols = ec.select("col").distinct()
-    # The outermost columns end at the edge of the map.
-    bounds = (cols.select("col", F.greatest(F.col("col") * c, F.lit(-180.0)).alias("x"))
-              .unionByName(cols.select("col", F.least((F.col("col") + 1) * c, F.lit(180.0)).alias("x"))))
-    bp = (verts.unionByName(cross).unionByName(bounds)
-          .where((F.col("x") >= F.col("col") * c) & (F.col("x") <= (F.col("col") + 1) * c)).distinct())
-    wcol = Window.partitionBy("col").orderBy("x")
-    slabs = (bp.withColumn("x1", F.lead("x").over(wcol)).where(F.col("x1").isNotNull())
-             .where(F.col("x1") > F.col("x")).select("col", F.col("x").alias("x0"), "x1"))
-    # Edges in each slab, with their heights at the slab's two sides.
-    es = ec.join(slabs, "col").where((F.col("x_lo") <= F.col("x0")) & (F.col("x_hi") >= F.col("x1")))
-    y_at = lambda x: f"(y_lo_end + (y_hi_end - y_lo_end) * (({x}) - x_lo) / (x_hi - x_lo))"
-    es = es.select("aoi_id", "col", "x0", "x1", F.expr(y_at("x0")).alias("y0"), F.expr(y_at("x1")).alias("y1"))
-    es = es.withColumn("ym", (F.col("y0") + F.col("y1")) / 2)
-    w_aoi = Window.partitionBy("col", "x0", "aoi_id").orderBy("ym", "y0", "y1")
-    ev = es.withColumn("_k", F.row_number().over(w_aoi)).withColumn(
-        "delta", F.when(F.col("_k") % 2 == 1, 1).otherwise(-1))
-    w_slab = Window.partitionBy("col", "x0").orderBy("ym", "y0", "y1", "aoi_id")
-    ev = (ev.withColumn("depth", F.sum("delta").over(w_slab.rowsBetween(Window.unboundedPreceding, 0)))
-            .withColumn("ny0", F.lead("y0").over(w_slab)).withColumn("ny1", F.lead("y1").over(w_slab))
-            .withColumn("_first", F.row_number().over(w_slab) == 1))
-    # Gaps at depth 0 between consecutive edges, plus below the first and above the last.
-    mid = ev.where((F.col("depth") == 0) & F.col("ny0").isNotNull()).select(
-        "x0", "x1", F.col("y0").alias("b0"), F.col("y1").alias("b1"),
-        F.col("ny0").alias("t0"), F.col("ny1").alias("t1"))
-    bottom = ev.where("_first").select("x0", "x1", F.lit(-90.0).alias("b0"), F.lit(-90.0).alias("b1"),
-                                        F.col("y0").alias("t0"), F.col("y1").alias("t1"))
-    top = ev.where(F.col("ny0").isNull()).select("x0", "x1", F.col("y0").alias("b0"), F.col("y1").alias("b1"),
-                                                 F.lit(90.0).alias("t0"), F.lit(90.0).alias("t1"))
-    traps = (mid.unionByName(bottom).unionByName(top)
-             .where((F.col("t0") > F.col("b0")) | (F.col("t1") > F.col("b1")))
-             .select(F.expr("array(array(named_struct('x', x0, 'y', b0), named_struct('x', x1, 'y', b1), "
-                            "named_struct('x', x1, 'y', t1), named_struct('x', x0, 'y', t0), "
-                            "named_struct('x', x0, 'y', b0))) AS geom")))
-    # Columns holding no edge (and the world outside the AOI columns) stay whole.
-    occupied = cols.select(F.col("col").cast("long").alias("col"))
-    wall = Window.orderBy("col")
-    gaps = (occupied.withColumn("prev", F.lag("col").over(wall)).where(
-        F.col("prev").isNull() | (F.col("col") > F.col("prev") + 1))
-        .select(F.coalesce(F.col("prev") + 1, F.lit(None)).alias("g0"), F.col("col").alias("g1")))
-    inner = gaps.where(F.col("g0").isNotNull()).select(
-        F.expr(f"{_rect(f'greatest(g0 * {cs}, -180.0D)', '-90.0D', f'least(g1 * {cs}, 180.0D)', '90.0D')} AS geom"))
-    ends = occupied.agg(F.min("col").alias("lo"), F.max("col").alias("hi"))
-    left = ends.select(F.expr(f"{_rect('-180.0D', '-90.0D', f'greatest(lo * {cs}, -180.0D)', '90.0D')} AS geom"),
-                       F.col("lo")).where(F.col("lo") * c > -180.0).select("geom")
-    right = ends.select(F.expr(f"{_rect(f'least((hi + 1) * {cs}, 180.0D)', '-90.0D', '180.0D', '90.0D')} AS geom"),
-                        F.col("hi")).where((F.col("hi") + 1) * c < 180.0).select("geom")
-    empty_slabs = slabs.join(es.select("col", "x0").distinct(), ["col", "x0"], "left_anti").select(
-        F.expr(f"{_rect('x0', '-90.0D', 'x1', '90.0D')} AS geom"))
-    pieces = traps.unionByName(empty_slabs).unionByName(inner).unionByName(left).unionByName(right)
-    if edges.isEmpty():
-        return spark.createDataFrame([], "geom array<array<struct<x:double,y:double>>>").unionByName(
-            spark.range(1).select(F.expr(f"{_rect('-180.0D', '-90.0D', '180.0D', '90.0D')} AS geom")))
-    return pieces
+def mask_pieces(aois: DataFrame) -> DataFrame:
+    """Polygons (``geom``) that fill the globe outside the regions ``(aoi_id, geom)``."""
+    ground, size = faces(aois, "aoi_id")
+    ground = worked_out(ground)
+    open_ground = ground.where("size(owners) = 0").select(*SIDES).unionByName(untouched(ground, size))
+    return open_ground.select(F.array(ring(*SIDES)).alias("geom"))
 
 
 def aoi_mask(spark: SparkSession, root: str) -> DataFrame:
     """Polygons covering the globe except the areas of interest (their holes stay in the mask)."""
+    return mask_pieces(aoi_regions(Tables(spark, root).aoi))
+
+
+def shared_ground(aois: DataFrame) -> DataFrame:
+    """``(aoi_ids, x0, x1, low0, low1, high0, high1, area)``: covered ground by who covers it."""
+    ground, _ = faces(aois, "aoi_id")
+    area = (F.col("x1") - F.col("x0")) * (F.col("high0") - F.col("low0") + F.col("high1") - F.col("low1")) / 2
+    return ground.where("size(owners) > 0").select(F.col("owners").alias("aoi_ids"), *SIDES, area.alias("area"))
+
+
+def aoi_overlap_mask(spark: SparkSession, root: str) -> DataFrame:
+    """Each part of the ground that the same areas of interest share, with its people.
+
+    Block groups are split by area, so the population counted once per area of interest
+    beyond the first is what studies of these areas count double.
+    """
     t = Tables(spark, root)
-    return mask_pieces(aoi_regions(t.aoi))
+    ground = worked_out(shared_ground(aoi_regions(t.aoi)))
+    parts = ground.groupBy("aoi_ids").agg(
+        F.collect_list(ring(*SIDES)).alias("geom"), F.sum("area").alias("area_sq_deg")).where(F.col("area_sq_deg") > LEAST_PART)
+    pieces = with_region(ground.select("aoi_ids", F.array(ring(*SIDES)).alias("geom"))).select("aoi_ids", "region")
+    people = sources_with_demographics(t).select("src_region", "total_pop", "households")
+    weighed = (region_pairs(people, pieces, "src_region", "region")
+               .withColumn("w", F.explode(F.array(overlap_area("src_region", "region")))).where("w > 0")
+               .withColumn("w", F.col("w") / F.col("src_region.area")))
+    counts = weighed.groupBy("aoi_ids").agg(*[F.sum(F.col("w") * F.col(c)).alias(c) for c in ("total_pop", "households")])
+    return parts.join(counts, "aoi_ids", "left").select(
+        "aoi_ids", F.size("aoi_ids").alias("aoi_count"), "geom", "area_sq_deg", "total_pop", "households")
