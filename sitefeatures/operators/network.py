@@ -205,25 +205,24 @@ def follow_routes(chosen: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``chosen``: ``(key..., dest, start, goal)`` where ``key`` columns identify a
     path; ``labels``: ``(node, dest, nxt)``. Returns ``(key..., step, node)``.
-    Routes of any length are followed to their goal. One with more steps than there
-    are pointers goes in a circle, which is an error.
+    Pointers are doubled: from those of one step come those of 2, 4, 8 steps and so on. Used
+    from the longest to the shortest, each adds as many nodes to a route as are known already,
+    so a route of n steps takes about 2 log n rounds. Pointers that go in a circle are an error.
     """
     keys = [c for c in chosen.columns if c not in ("dest", "start", "goal")]
-    ptr = labels.select("node", "dest", "nxt").persist()
-    walk = chosen.select(*keys, "dest", "goal", F.lit(0).alias("step"), F.col("start").alias("node"))
-    steps = [walk.select(*keys, "step", "node")]
-    frontier = walk.where(F.col("node") != F.col("goal")).persist()
-    most, i = ptr.count(), 0
-    while not frontier.isEmpty():
-        i += 1
-        if i > most:
+    goals = chosen.select("dest", F.col("goal").alias("node")).distinct()
+    hop = _cut(labels.where(F.col("nxt").isNotNull()).select("node", "dest", F.col("nxt").alias("to"))
+               .join(goals, ["node", "dest"], "left_anti"), 0)
+    most, hops = hop.count(), []
+    while not hop.isEmpty():
+        if 2 ** len(hops) > most:
             raise RuntimeError(f"routes did not reach their goals in {most} steps")
-        nxt = (frontier.join(ptr, ["node", "dest"])
-               .select(*keys, "dest", "goal", F.lit(i).alias("step"), F.col("nxt").alias("node")))
-        nxt = _cut(nxt, i)
-        steps.append(nxt.select(*keys, "step", "node"))
-        frontier = nxt.where(F.col("node") != F.col("goal"))
-    out = steps[0]
-    for s in steps[1:]:
-        out = out.unionByName(s)
-    return out
+        hops.append(hop)
+        further = hop.select("dest", F.col("node").alias("to"), F.col("to").alias("end"))
+        hop = _cut(hop.join(further, ["dest", "to"]).select("node", "dest", F.col("end").alias("to")), len(hops))
+    places = chosen.select(*keys, "dest", F.lit(0).alias("step"), F.col("start").alias("node"))
+    for i, hop in reversed(list(enumerate(hops))):
+        further = places.join(hop, ["node", "dest"]).select(*keys, "dest", (F.col("step") + 2**i).alias("step"),
+                                                            F.col("to").alias("node"))
+        places = _cut(places.unionByName(further), i)
+    return places.select(*keys, "step", "node")
