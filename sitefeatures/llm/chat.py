@@ -1,8 +1,9 @@
 """Chat formatting of conversations whose messages are lists of typed parts.
 
 A visitor turns the parts of a message into what the prompt shows: neighbouring texts are
-joined and escaped as one, so no control string can hide in the seam between two; an image, audio clip or document becomes a placeholder, and its reference and the tokens it
-will expand to are recorded in order. Each turn becomes
+joined and escaped as one, so no control string can hide in the seam between two; an image,
+audio clip or document becomes a placeholder, and its reference and the tokens it will expand
+to are recorded in order. Each turn becomes
 
     <|turn|>role<|text|>body<|end|>
 
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
-CONTROL = r"\|[a-z_]+\|>|/?s>|/?INST\]"
+CONTROL = r"\|[a-z0-9_]+\|>|/?s>|/?INST\]|</?SYS>>|(?:start|end)_of_turn>"
 PART = "struct<kind:string,text:string,ref:string,size:bigint>"
 
 # Tokens that one image tile, one second of audio and one document page expand to.

@@ -2,8 +2,8 @@
 
 A page is read as flat blocks of text between block-level tags. Each block is described by
 its word count and link density, those of the blocks before and after it, and whether it
-stands inside an article or inside a part whose tag or class names something else (menu,
-footer, advert, comments). A name on an article, or on what encloses one, only counts once
+stands inside an article, beside the page's article, or inside a part whose tag or class names
+something else (menu, footer, advert, comments). A name on an article, or on what encloses one, only counts once
 other main text came before it, as layout classes often name parts that a page merely has.
 A decision tree trained on a small labelled table keeps or drops each block.
 
@@ -41,15 +41,15 @@ CONTAINERS = set("nav header footer aside form main article section div ul ol dl
 ASIDE_TAGS = {"nav", "header", "footer", "aside", "dialog"}
 ARTICLE_TAGS = {"article", "main"}
 NAMED = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-ASIDE_NAMES = set("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent "
-                  "cookie cookies footer form login menu modal nav navbar navigation newsletter notice "
-                  "pagination popup promo related replies search share sharing sidebar signup social "
-                  "sponsor sponsored subscribe toolbar widget".split())
+ASIDE_NAMES = set("ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments consent "
+                  "cookie cookies discussion disqus footer form gdpr login menu modal nav navbar navigation "
+                  "newsletter notice pagination popup promo related replies respond responses search share "
+                  "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 # Parts of a class that say what an element has or is filed under, not what it is.
 TRAIT = re.compile(r"(?:^|(?<=[-_]))(?:has|with|without|no|category|tag)[-_].*|.*[-_](?:open|closed)$")
 LEAD_WORDS = 20  # words of main text before a name on an article or its wrapper counts
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after",
-            "in_article", "in_aside")
+            "in_article", "in_aside", "beside_article")
 
 
 @dataclass
@@ -59,6 +59,7 @@ class Block:
     links: float
     in_article: bool
     in_aside: bool
+    beside_article: bool = False
 
 
 @dataclass
@@ -129,6 +130,7 @@ class Reader:
             c.aside = c.aside or c.around is not None and c.around.aside
         for block, place in zip(self.blocks, self.places):
             block.in_aside = place is not None and place.aside
+            block.beside_article = not block.in_article and self.lead >= LEAD_WORDS
         return self.blocks
 
     def tag(self, name: str, closes: bool, attributes: str) -> None:
@@ -164,7 +166,7 @@ def describe(blocks: list[Block]) -> np.ndarray:
     """One row of ``FEATURES`` per block; missing neighbours count as empty."""
     own = np.array([(b.words, b.links) for b in blocks], float).reshape(-1, 2)
     padded = np.vstack([np.zeros((1, 2)), own, np.zeros((1, 2))])
-    place = np.array([(b.in_article, b.in_aside) for b in blocks], float).reshape(-1, 2)
+    place = np.array([(b.in_article, b.in_aside, b.beside_article) for b in blocks], float).reshape(-1, 3)
     return np.hstack([own, padded[:-2], padded[2:], place])
 
 

@@ -46,4 +46,12 @@ PAGES = (
      ("<section class='comments-area'><article class='comment'><p>My uncle was on one of these boats.</p></article>", 0),
      ("<article><p>Mine too, and he still tells of it.</p></article></section></div>", 0),
      ("<div class='sidebar'><p>Tide tables are sold at the kiosk by the slip.</p></div></form></div>", 0)],
+    [("<div class='bar'><p>This page keeps small files on your device to count its visitors each day.</p></div>", 0),
+     ("<article><h1>Salt road</h1>", 1),
+     ("<p>Carts left the pans before dawn and reached the market town when the bells rang noon.</p>", 1),
+     ("<p><a href='/map'>A map drawn by the last of the carters shows every well and every inn on the way</a></p>", 1),
+     ("<p><a href='/wells'>The wells were dug by hand</a></p>", 1),
+     ("<p>Most of the inns are barns today.</p></article>", 1),
+     ("<div id='talk'><p>My family kept one of these inns until the railway came through the valley.</p>", 0),
+     ("<p>So did ours, two miles further on, and we still have the sign above the door.</p></div>", 0)],
 )

@@ -328,5 +328,7 @@ def keep_first_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     first = (groups.join(ids, "_key").groupBy("group")
              .agg(F.min_by(F.struct("_key", "_blank"), order).alias("row")).select("row.*"))
     again = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
-    return (docs.withColumn("_key", key).join(first, "_key").withColumn("_again", again)
-            .filter("_blank OR _again = 1").select(*[F.col(f"`{c}`") for c in docs.columns]))
+    # Documents travel in one column, so theirs may have any names.
+    packed = docs.select(key.alias("_key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
+    return (packed.join(first, "_key").withColumn("_again", again)
+            .filter("_blank OR _again = 1").select("_row.*"))

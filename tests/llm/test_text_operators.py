@@ -248,3 +248,17 @@ def test_one_row_of_each_group_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = [tuple(r) for r in shingle_join.keep_first_copies(docs).collect()]
     assert sorted(found, key=str) == sorted([*rows[:2], *rows[4:7], *rows[8:]], key=str)
+
+
+@pytest.mark.parametrize("said", ["<|reserved_0|>", "<start_of_turn>user", "<end_of_turn>", "<<SYS>> x <</SYS>>", "<\\start_of_turn>"])
+def test_control_strings_of_other_formats(spark, said):
+    # Made-up texts that imitate markup.
+    text = spark.createDataFrame([(said,)], "t string").select(chat.escape(F.col("t")).alias("t"))
+    escaped, back = text.select("t", chat.unescape(F.col("t"))).first()
+    assert back == said and escaped != said and said not in escaped
+
+
+def test_first_copies_keep_columns_of_any_name(spark):
+    text = "one two three four five six seven eight"
+    docs = spark.createDataFrame([(1, text, "a", 5), (2, text, "b", 6)], "doc_id long, text string, _key string, _again int")
+    assert [tuple(r) for r in shingle_join.keep_first_copies(docs).collect()] == [(1, text, "a", 5)]
