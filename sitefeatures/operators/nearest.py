@@ -43,10 +43,12 @@ FAN_BITS = 4
 # monotonically_increasing_id keeps the row number in the low 33 bits, the partition above them.
 ROW_BITS = 33
 
-# Position on the curve: the bits of both scaled coordinates, taken in turn.
-_CURVE = """aggregate(sequence(0, 30), 0L, (z, i) -> z
-    | shiftleft(shiftright(CAST((p.x + 180) / 360 * 2147483647 AS BIGINT), i) & 1L, 2 * i)
-    | shiftleft(shiftright(CAST((p.y + 90) / 180 * 2147483647 AS BIGINT), i) & 1L, 2 * i + 1))"""
+
+def curve_position(point: str) -> Column:
+    """Position of a point column on the space-filling curve: the bits of both scaled coordinates in turn."""
+    return F.expr(f"""aggregate(sequence(0, 30), 0L, (z, i) -> z
+        | shiftleft(shiftright(CAST(({point}.x + 180) / 360 * 2147483647 AS BIGINT), i) & 1L, 2 * i)
+        | shiftleft(shiftright(CAST(({point}.y + 90) / 180 * 2147483647 AS BIGINT), i) & 1L, 2 * i + 1))""")
 
 
 def _usable(geom: str) -> Column:
@@ -60,7 +62,7 @@ class _BoxTree:
         ensure_checkpoint_dir(dests.sparkSession)
         order = ["_grp", "_z", "_did"]
         # Row numbers must not change when a lost task runs again, so they are written once.
-        self.points = (dests.withColumn("_z", F.expr(_CURVE.replace("p.", "_dg.")))
+        self.points = (dests.withColumn("_z", curve_position("_dg"))
                        .repartitionByRange(*order).sortWithinPartitions(*order)
                        .withColumn("_key", F.monotonically_increasing_id()).drop("_z").checkpoint())
         last = self.points.agg(

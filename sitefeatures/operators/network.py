@@ -90,16 +90,16 @@ def k_cheapest(dest_nodes: DataFrame, edges: DataFrame, k: int, max_rounds: int
 
     ``dest_nodes``: ``(dest, node)``. ``edges``: ``(src, dst, seconds, metres)``
     with positive seconds, travelled src to dst. A destination at the node
-    itself costs 0 with ``nxt`` null. Labels spread over shortcut edges of up
+    itself costs 0 with ``nxt`` null. When ``dest_nodes`` has columns ``sec`` and ``met``,
+    the search starts from these costs. Labels spread over shortcut edges of up
     to ``hops`` edges (see :func:`hop_edges`).
     """
     short = hop_edges(edges, hops)
     rev = short.select(F.col("dst").alias("node"), F.col("src").alias("from"),
                        F.col("seconds").alias("e_sec"), F.col("metres").alias("e_met"),
                        F.col("first")).persist()
-    state = _top_k(dest_nodes.select("node", "dest", F.lit(0).cast("long").alias("sec"),
-                                     F.lit(0).cast("long").alias("met"),
-                                     F.lit(None).cast("long").alias("nxt")), k)
+    start = [F.col(c) if c in dest_nodes.columns else F.lit(0).cast("long").alias(c) for c in ("sec", "met")]
+    state = _top_k(dest_nodes.select("node", "dest", *start, F.lit(None).cast("long").alias("nxt")), k)
     state = _cut(state, 0)
     frontier = state
     for round_no in range(1, max_rounds + 1):

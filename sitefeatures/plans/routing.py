@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitefeatures.operators import network as N
+from sitefeatures.operators.road_cells import k_cheapest_by_cells, with_next_node
 from sitefeatures.plans import layers as L
 from sitefeatures.plans.enrich import combine, load_catalog
 from sitefeatures.plans.outputs import output_dir, worked_out, write_table
@@ -43,8 +44,8 @@ def _ranked_by_network(t: Tables, dests: DataFrame, dest_id: str, k: int,
     nodes = t.road_nodes
     origin_nodes = N.snap(L.origins(t), "origin_id", nodes).persist()
     dest_nodes = N.snap(dests.select(dest_id, "geom"), dest_id, nodes)
-    labels = N.k_cheapest(dest_nodes.select(F.col(dest_id).alias("dest"), F.col("node_id").alias("node")),
-                          usable_edges(t), k)
+    labels = worked_out(k_cheapest_by_cells(
+        dest_nodes.select(F.col(dest_id).alias("dest"), F.col("node_id").alias("node")), usable_edges(t), nodes, k))
     w = Window.partitionBy("origin_id").orderBy("sec", "met", "dest")
     ranked = (origin_nodes.select("origin_id", F.col("node_id").alias("node")).join(labels, "node")
               .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
@@ -75,7 +76,7 @@ def nearest_routes(spark: SparkSession, root: str, k: int = K, out_path: str | N
     chosen = (ranked.join(origin_nodes.select("origin_id", F.col("node_id").alias("start")), "origin_id")
               .join(store_nodes, "dest_id")
               .select("origin_id", "rank", F.col("dest_id").alias("dest"), "start", "goal"))
-    steps = N.follow_routes(chosen, labels)
+    steps = N.follow_routes(chosen, with_next_node(labels, usable_edges(t)))
     pts = t.road_nodes.select(F.col("node_id").alias("node"), "geom")
     routes = (steps.join(pts, "node")
               .groupBy("origin_id", "rank")

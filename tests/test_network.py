@@ -1,9 +1,11 @@
 import heapq
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from sitefeatures.operators import network as N
+from sitefeatures.operators.road_cells import k_cheapest_by_cells, with_next_node
 
 
 def dijkstra(edges, src):
@@ -46,6 +48,34 @@ def test_k_cheapest_equals_dijkstra(spark):
         assert sorted(got.get(node, [])) == want, node
 
 
+@pytest.mark.parametrize("most_edges", [1_000_000, 40])
+def test_search_by_cells_equals_dijkstra_at_every_level(spark, most_edges):
+    rng, side = random.Random(3), 9
+    places = [(n, (n % side / 100, n // side / 100)) for n in range(side * side)]
+    # Few different costs, so that many ways are equally cheap; one-way streets; parallel segments.
+    edges = [(a, b, rng.choice([1, 2]), rng.choice([5, 6])) for a, _ in places for b in (a + 1, a - 1, a + side, a - side)
+             if 0 <= b < side * side and (abs(a - b) == side or a // side == b // side) and rng.random() < 0.85]
+    edges += [(a, b, sec + 1, met) for a, b, sec, met in edges[:20]]
+    stores = [(f"s{i}", rng.randrange(side * side)) for i in range(7)] + [("alone", 999), ("twin", 5), ("twin2", 5)]
+    e = spark.createDataFrame(edges, "src long, dst long, seconds long, metres long")
+    nodes = spark.createDataFrame([*places, (999, (9.0, 9.0))], "node_id long, geom struct<x:double,y:double>")
+    labels = k_cheapest_by_cells(spark.createDataFrame(stores, "dest string, node long"), e, nodes, 3,
+                                 cell_bits=2, most_edges=most_edges)
+    got, following = {}, {}
+    for r in with_next_node(labels, e).collect():
+        got.setdefault(r.node, []).append((r.sec, r.met, r.dest))
+        following[r.node, r.dest] = r.nxt
+    home = dict(stores)
+    costs = {n: dijkstra(edges, n) for n in [*range(side * side), 999]}
+    for node, cost in costs.items():
+        want = sorted((*cost[at], s) for s, at in stores if at in cost)[:3]
+        assert sorted(got.get(node, [])) == want, node
+        for sec, met, dest in want:
+            ahead = [b for a, b, s, m in edges if a == node and home[dest] in costs[b]
+                     and (costs[b][home[dest]][0] + s, costs[b][home[dest]][1] + m) == (sec, met)]
+            assert following[node, dest] == min(ahead, default=None)
+
+
 def test_components(spark):
     nodes = spark.createDataFrame([(i,) for i in range(1, 9)], "node_id long")
     edges = spark.createDataFrame([(2, 1), (3, 2), (5, 4), (6, 5), (4, 6), (8, 8)], "src long, dst long")
