@@ -177,28 +177,51 @@ def within_own_radius(origins: DataFrame, dests: DataFrame, radius: str, origin_
         F.col("_oid").alias(origin_id), F.col("_did").alias(dest_id), F.col("_dist").alias("distance_m"))
 
 
+def _columns(band: Column, side: float) -> Column:
+    """How many cells share a band of latitude, so that none is wider than ``side`` degrees of a great circle."""
+    south, north = F.radians(band * side - 90), F.radians((band + 1) * side - 90)
+    widest = F.when((south <= 0) & (north >= 0), F.lit(1.0)).otherwise(F.greatest(F.cos(south), F.cos(north)))
+    return F.greatest(F.lit(1), F.ceil(widest * 360 / side))
+
+
+def map_cell(point: str, side: float) -> Column:
+    """The cell ``(band, column)`` of a point on a grid whose cells keep their size up to the poles."""
+    band = F.floor((F.col(point)["y"] + 90) / side)
+    columns = _columns(band, side)
+    return F.struct(band.alias("band"), F.pmod(F.floor((F.col(point)["x"] + 180) / 360 * columns), columns).alias("column"))
+
+
+def map_cells_within(point: str, reach: float, side: float) -> Column:
+    """All cells that may hold a point within ``reach`` degrees of a great circle."""
+    x, y = F.col(point)["x"], F.col(point)["y"]
+    reach = reach * (1 + 1e-6) + 1e-9
+    # Near a pole every longitude is in reach.
+    beside = F.when(F.abs(y) + reach >= 90, F.lit(180.0)).otherwise(
+        F.degrees(F.asin(F.sin(F.radians(F.lit(reach))) / F.cos(F.radians(y)))) + 1e-9)
+
+    def in_band(band: Column) -> Column:
+        columns = _columns(band, side)
+        first = F.floor((x - beside + 180) / 360 * columns)
+        last = F.least(F.floor((x + beside + 180) / 360 * columns), first + columns - 1)
+        return F.transform(F.sequence(first, last), lambda c: F.struct(
+            band.alias("band"), F.pmod(c, columns).alias("column")))
+
+    bands = F.sequence(F.floor((y - reach + 90) / side), F.floor((y + reach + 90) / side))
+    return F.flatten(F.transform(bands, in_band))
+
+
 def within_radius(origins: DataFrame, dests: DataFrame, radius_m: float) -> DataFrame:
     """All (origin_id, dest_id, distance_m) pairs within ``radius_m`` (inclusive).
 
-    One radius for all origins needs no tree: grid cells are at least the radius wide at the
-    origins' highest latitude, so the 3x3 cells around an origin hold every destination in range.
+    One radius for all origins needs no tree: grid cells are about as large as the radius at any
+    latitude, so the few cells around an origin hold every destination in range.
     """
-    o = origins.where(_usable("geom")).select(F.col("origin_id").alias("_oid"), F.col("geom").alias("_og"))
-    lat = o.agg(F.max(F.abs(F.col("_og")["y"]))).first()[0] or 0.0
-    angle = math.degrees(radius_m / R)
-    side = max(angle / math.cos(math.radians(min(lat + angle, 89.9))), 1e-5) * 1.0001
-    columns = max(1, int(360.0 / side))
-
-    def cell(p: str) -> tuple[Column, Column]:
-        return (F.floor((F.col(p)["x"] + 180) / (360.0 / columns)) % columns,
-                F.floor((F.col(p)["y"] + 90) / (360.0 / columns)))
-
+    reach = math.degrees(radius_m / R)
+    side = max(reach, 1e-5)
     d = dests.where(_usable("geom")).select(F.col("dest_id").alias("_did"), F.col("geom").alias("_dg"))
-    d = d.withColumn("_cx", cell("_dg")[0]).withColumn("_cy", cell("_dg")[1])
-    # With fewer than three columns the neighbours on both sides are the same cells.
-    beside = F.array_distinct(F.array(*[(cell("_og")[0] + i + columns) % columns for i in (-1, 0, 1)]))
-    above = F.array(*[cell("_og")[1] + i for i in (-1, 0, 1)])
-    probe = o.withColumn("_cx", F.explode(beside)).withColumn("_cy", F.explode(above))
-    found = probe.join(d, ["_cx", "_cy"]).withColumn("_dist", G.haversine_m("_og", "_dg"))
+    probe = (origins.where(_usable("geom")).select(F.col("origin_id").alias("_oid"), F.col("geom").alias("_og"))
+             .withColumn("_cell", F.explode(map_cells_within("_og", reach, side))))
+    found = (probe.join(d.withColumn("_cell", map_cell("_dg", side)), "_cell")
+             .withColumn("_dist", G.haversine_m("_og", "_dg")))
     return found.where(F.col("_dist") <= radius_m).select(
         F.col("_oid").alias("origin_id"), F.col("_did").alias("dest_id"), F.col("_dist").alias("distance_m"))
