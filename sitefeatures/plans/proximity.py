@@ -1,6 +1,6 @@
 """Proximity jobs: nearest stores and competitors, catchments, radius counts.
 
-All rankings use the exact grid k-nearest operator
+All rankings use the exact k-nearest operator
 (:func:`sitefeatures.operators.nearest.knn`), whose results equal a
 brute-force ranking over all origin-destination pairs, ties by lower id.
 """
@@ -38,9 +38,8 @@ def nearest_by_distance(spark: SparkSession, root: str, k: int = K) -> DataFrame
 def approx_nearest_stores(spark: SparkSession, root: str, k: int = K) -> DataFrame:
     """Six near stores per origin within 1% of the exact distance at each rank.
 
-    The grid search is already cheap (one round of cell joins for almost every
-    origin), so the exact ranking is returned; it meets the error bound with
-    zero error.
+    The search through the tree of boxes measures few stores for each origin, so the exact
+    ranking is returned; it meets the error bound with zero error.
     """
     return nearest_by_distance(spark, root, k)
 
