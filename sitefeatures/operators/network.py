@@ -226,3 +226,25 @@ def follow_routes(chosen: DataFrame, labels: DataFrame) -> DataFrame:
                                                             F.col("to").alias("node"))
         places = _cut(places.unionByName(further), i)
     return places.select(*keys, "step", "node")
+
+
+def sums_along_pointers(pointers: DataFrame, own: DataFrame) -> DataFrame:
+    """Per node, the values of all nodes whose pointers lead through it, its own included.
+
+    ``pointers``: ``(node, to)``, at most one per node, ``to`` null where a way ends; ``own``:
+    ``(node, values...)``, one row per node, which may leave nodes out. Round i adds what lies 2**i to 2**(i+1) - 1
+    steps behind a node, so ways of n steps take about log n rounds and no way is ever listed
+    node by node. Pointers that go in a circle are an error.
+    """
+    values = [c for c in own.columns if c != "node"]
+    hop = _cut(pointers.where(F.col("to").isNotNull()).select("node", "to"), 0)
+    sums, most, rounds = own, hop.count(), 0
+    while not hop.isEmpty():
+        if 2 ** rounds > most:
+            raise RuntimeError(f"pointers did not end within {most} steps")
+        passed_on = hop.join(sums, "node").select(F.col("to").alias("node"), *values)
+        sums = _cut(sums.unionByName(passed_on).groupBy("node").agg(*[F.sum(v).alias(v) for v in values]), rounds)
+        further = hop.select(F.col("node").alias("to"), F.col("to").alias("end"))
+        hop = _cut(hop.join(further, "to").select("node", F.col("end").alias("to")), rounds)
+        rounds += 1
+    return sums

@@ -157,3 +157,20 @@ def network_catchments(spark: SparkSession, root: str) -> DataFrame:
         "store_id", F.coalesce("origins", F.lit(0)).cast("long").alias("origins"),
         *[F.coalesce(F.col(v), F.lit(0.0)).cast("long").alias(v) if v in counts else F.col(v)
           for v in DEMO_COLUMNS])
+
+
+def road_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Per road segment, the origins and households that pass it on the way to their cheapest store.
+
+    A junction on the way to an origin's cheapest store has the same cheapest store, so one pointer
+    per junction describes all routes, and counts are added up along them.
+    """
+    t = Tables(spark, root)
+    _, labels, origin_nodes = _ranked_by_network(t, L.store_points(t), "dest_id", 1)
+    ahead = worked_out(with_next_node(labels, usable_edges(t)).select("node", F.col("nxt").alias("to")))
+    homes = L.demographics(t).select(F.col("geo_id").alias("origin_id"), "households")
+    starts = (origin_nodes.join(homes, "origin_id", "left").groupBy(F.col("node_id").alias("node"))
+              .agg(F.count(F.lit(1)).alias("origins"), F.coalesce(F.sum("households"), F.lit(0)).alias("households")))
+    passing = N.sums_along_pointers(ahead, starts)
+    return (ahead.where(F.col("to").isNotNull()).join(passing, "node")
+            .select(F.col("node").alias("src"), F.col("to").alias("dst"), "origins", "households"))

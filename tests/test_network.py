@@ -1,11 +1,14 @@
 import heapq
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from sitefeatures.operators import network as N
 from sitefeatures.operators.road_cells import k_cheapest_by_cells, with_next_node
+from sitefeatures.plans import layers as L, routing
+from sitefeatures.sources.tables import Tables
 
 
 def dijkstra(edges, src):
@@ -92,3 +95,37 @@ def test_routes_end_at_their_goal_or_fail(spark):
     circle = spark.createDataFrame([*pointers[:2], (3, "s", 1)], labels.schema)
     with pytest.raises(RuntimeError):
         N.follow_routes(chosen, circle)
+
+
+def test_sums_along_pointers_equal_walking_every_way(spark):
+    rng = random.Random(4)
+    to = {n: rng.randrange(max(0, n - 3), n) for n in range(1, 120)} | {0: None, 40: None}
+    own = {n: rng.randrange(9) for n in range(120) if n % 5}
+    want = Counter()
+    for n, value in own.items():
+        at = n
+        while at is not None:
+            want[at] += value
+            at = to[at]
+    pointers = spark.createDataFrame(list(to.items()), "node long, to long")
+    values = spark.createDataFrame(list(own.items()), "node long, value long")
+    got = {r.node: r.value for r in N.sums_along_pointers(pointers, values).collect()}
+    assert {n: v for n, v in got.items() if v} == {n: v for n, v in want.items() if v}
+    with pytest.raises(RuntimeError):
+        N.sums_along_pointers(spark.createDataFrame([(1, 2), (2, 1)], pointers.schema), values)
+
+
+def test_exposure_counts_the_segments_of_every_cheapest_route(spark, small):
+    t = Tables(spark, small)
+    at = {r.node_id: tuple(r.geom) for r in t.road_nodes.collect()}
+    homes = {r.geo_id: r.households or 0 for r in L.demographics(t).collect()}
+    origins, households = Counter(), Counter()
+    for r in routing.nearest_routes(spark, small, k=1).collect():
+        for pair in zip(r.route, r.route[1:]):
+            segment = tuple(map(tuple, pair))
+            origins[segment] += 1
+            households[segment] += homes.get(r.origin_id, 0)
+    rows = routing.road_exposure(spark, small).collect()
+    assert rows and len(rows) == len(origins)
+    assert {(at[r.src], at[r.dst]): (r.origins, r.households) for r in rows} == {
+        s: (n, households[s]) for s, n in origins.items()}
