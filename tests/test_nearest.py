@@ -1,10 +1,12 @@
 import math
+import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from sitefeatures.functions.geometry import EARTH_RADIUS_M
-from sitefeatures.operators.nearest import knn, within_radius
+from sitefeatures.operators.nearest import _BoxTree, knn, within_radius
 from sitefeatures.plans import layers as L
 from sitefeatures.sources.tables import Tables
 
@@ -53,3 +55,13 @@ def test_within_radius_matches_brute_force(spark, small):
     c = [(r["dest_id"], (r["geom"]["x"], r["geom"]["y"])) for r in comps.collect()]
     want = sum(1 for _, og in o for _, cg in c if hav(og, cg) <= 3000)
     assert got == want
+
+
+def test_few_points_are_measured_for_each_origin(spark):
+    rng = random.Random(5)
+    # Half of all points crowd in one place.
+    places = [(i, (rng.uniform(0, 9 if i % 2 else 0.01), rng.uniform(0, 9 if i % 2 else 0.01))) for i in range(6000)]
+    points = spark.createDataFrame(places, "_did long, _dg struct<x:double,y:double>").withColumn("_grp", F.lit(0))
+    origins = points.where("_did % 3 = 0").select("_grp", F.col("_did").alias("_oid"), F.col("_dg").alias("_og"))
+    tree = _BoxTree(points)
+    assert tree.search(tree.with_reach(origins, 6)).count() < 2000 * 6 * 6
