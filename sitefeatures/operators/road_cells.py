@@ -1,19 +1,18 @@
-"""The k cheapest destinations by road, found through map cells and shortcuts between their borders.
+"""Cheapest destinations by road, found cell by cell.
 
-Spreading costs junction by junction takes more rounds the longer the routes are. Here the map is
-cut into cells of neighbouring junctions, 16 cells form a larger cell, and so on:
+Spreading costs junction by junction takes a round for every segment of a route. Here the map is
+cut into cells of equally many neighbouring junctions, however crowded a place is, and a round
+spreads costs through whole cells:
 
-1. On the way up, each cell is searched on its own. What it hands on are its border junctions
-   (those with a segment into another cell), shortcuts for the cheapest ways between them inside the cell,
-   and their cheapest destinations inside the cell.
-2. At the top all border junctions that are left lie in one cell, so its search is final.
-3. On the way down, the final costs at a cell's border tell the junctions inside about all
-   destinations elsewhere.
+1. Each cell is searched on its own. What it hands on are the costs of junctions just outside that
+   have a segment into it.
+2. Cells that were handed something new are searched again, until nothing new arrives.
+3. The costs inside all cells are then final and written once.
 
-The number of rounds is twice the number of levels and grows with the logarithm of the number of
-junctions, not with the length of routes. Cells hold equal numbers of junctions, however crowded a
-place is. Where the shortcuts of a cell outgrow ``most_edges``, the remaining graph is searched by
-:func:`sitefeatures.operators.network.k_cheapest`, which holds no cell in one task.
+The number of rounds is that of cells which a cheapest route crosses. Destinations are usually
+spread over the map, so few routes cross many. A cell is searched by one task, which holds no more
+than the cell's segments and costs. A cell with more than ``most_edges`` segments would be too large; then
+:func:`sitefeatures.operators.network.k_cheapest` searches the network, which holds no cell in one task.
 
 A destination among the k cheapest of a junction is also among the k cheapest of every junction on
 the way there, so keeping k of them everywhere loses nothing.
@@ -21,6 +20,7 @@ the way there, so keeping k of them everywhere loses nothing.
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from heapq import heapify, heappop, heappush
 
@@ -32,9 +32,6 @@ from sitefeatures.operators.nearest import ROW_BITS, curve_position
 from sitefeatures.operators.network import k_cheapest
 from sitefeatures.session import ensure_checkpoint_dir
 
-# 2 ** 4 cells form a cell of the next level.
-FAN_BITS = 4
-
 
 def _numbered(nodes: DataFrame) -> DataFrame:
     """``(node, place)``: junctions numbered from 0 along a space-filling curve."""
@@ -50,101 +47,95 @@ def _numbered(nodes: DataFrame) -> DataFrame:
         "node", (F.col("_start") + F.col("_id").bitwiseAND(F.lit((1 << ROW_BITS) - 1))).alias("place"))
 
 
-def _search_cell(labels: pd.DataFrame, edges: pd.DataFrame, k: int) -> pd.DataFrame:
+def _search_cell(labels: pd.DataFrame, edges: pd.DataFrame, k: float, limit_s: float) -> pd.DataFrame:
     """Dijkstra's search backwards from all labels of one cell at once, k destinations for each place."""
     into = defaultdict(list)
-    for src, dst, sec, met in edges[["src", "dst", "sec", "met"]].itertuples(index=False, name=None):
+    for src, dst, sec, met in zip(*(edges[c].tolist() for c in ("src", "dst", "sec", "met"))):
         into[dst].append((src, sec, met))
-    queue = list(labels[["sec", "met", "dest", "place"]].itertuples(index=False, name=None))
+    # Numbers in the order of the destinations' ids are faster to compare.
+    dest, ids = pd.factorize(labels["dest"], sort=True)
+    queue = list(zip(labels["sec"].tolist(), labels["met"].tolist(), dest.tolist(), labels["place"].tolist()))
     heapify(queue)
     known, found = defaultdict(set), []
     while queue:
-        sec, met, dest, place = heappop(queue)
-        if len(known[place]) < k and dest not in known[place]:
-            known[place].add(dest)
-            found.append((place, dest, sec, met))
-            for src, more_sec, more_met in into[place]:
-                heappush(queue, (sec + more_sec, met + more_met, dest, src))
-    return pd.DataFrame(found, columns=["place", "dest", "sec", "met"])
-
-
-def _cell_shortcuts(edges: pd.DataFrame, border: pd.DataFrame) -> pd.DataFrame:
-    """Cheapest ways between border places of one cell, without those made of shorter shortcuts."""
-    out = defaultdict(list)
-    for src, dst, sec, met in edges[["src", "dst", "sec", "met"]].itertuples(index=False, name=None):
-        out[src].append((dst, sec, met))
-    places, found = set(border["place"].tolist()), []
-    for start in places:
-        # The third field says whether the way there has passed another border place.
-        queue, direct, done = [(0, 0, False, start)], 1, set()
-        while direct:
-            sec, met, passed, place = heappop(queue)
-            direct -= not passed
-            if place in done:
-                continue
-            done.add(place)
-            if place in places and place != start:
-                if not passed:
-                    found.append((start, place, sec, met))
-                passed = True
-            for dst, more_sec, more_met in out[place]:
-                if dst not in done:
-                    heappush(queue, (sec + more_sec, met + more_met, passed, dst))
-                    direct += not passed
-    return pd.DataFrame(found, columns=["src", "dst", "sec", "met"])
-
-
-def _search(labels: DataFrame, edges: DataFrame, bits: int, k: int) -> DataFrame:
-    """The k cheapest ``(place, dest, sec, met)`` of every place along edges inside cells."""
+        label = sec, met, dest, place = heappop(queue)
+        seen = known[place]
+        if len(seen) < k and dest not in seen:
+            seen.add(dest)
+            found.append(label)
+            for src, more_sec, more_met in into.get(place, ()):
+                if sec + more_sec <= limit_s and len(there := known[src]) < k and dest not in there:
+                    heappush(queue, (sec + more_sec, met + more_met, dest, src))
+    out = pd.DataFrame(found, columns=["sec", "met", "dest", "place"])
+    return out.assign(dest=ids.take(out["dest"].astype("int64")))[["place", "dest", "sec", "met"]]
+
+
+def _search(labels: DataFrame, edges: DataFrame, bits: int, k: float, limit_s: float, outside: bool) -> DataFrame:
+    """``(place, dest, sec, met)`` of the places inside each cell, or of those just outside with a segment into it."""
     kind = labels.schema["dest"].dataType.simpleString()
+
+    def search(cell: tuple, seen: pd.DataFrame, ways: pd.DataFrame) -> pd.DataFrame:
+        found = _search_cell(seen, ways, k, limit_s)
+        return found[(found["place"] // 2**bits != cell[0]) == outside]
+
     return (labels.groupBy(F.shiftright("place", bits).alias("cell"))
-            .cogroup(edges.groupBy(F.shiftright("src", bits).alias("cell")))
-            .applyInPandas(lambda seen, ways: _search_cell(seen, ways, k),
-                           f"place long, dest {kind}, sec long, met long"))
+            .cogroup(edges.groupBy(F.shiftright("dst", bits).alias("cell")))
+            .applyInPandas(search, f"place long, dest {kind}, sec long, met long"))
 
 
-def k_cheapest_by_cells(dest_nodes: DataFrame, edges: DataFrame, nodes: DataFrame, k: int,
-                        cell_bits: int = 10, most_edges: int = 1_000_000) -> DataFrame:
-    """Per node, the k cheapest destinations ``(node, dest, sec, met)``, ties by metres, then lower dest.
+def _best(labels: DataFrame, k: float) -> DataFrame:
+    """The cheapest cost of each place and destination, for the k cheapest destinations of a place."""
+    best = labels.groupBy("place", "dest").agg(F.min(F.struct("sec", "met")).alias("_b")).select("place", "dest", "_b.*")
+    if k == math.inf:
+        return best
+    rank = F.row_number().over(Window.partitionBy("place").orderBy("sec", "met", "dest"))
+    return best.withColumn("_r", rank).where(F.col("_r") <= k).drop("_r")
 
-    ``dest_nodes``: ``(dest, node)``; ``edges``: ``(src, dst, seconds, metres)`` with positive
-    seconds, travelled src to dst; ``nodes``: ``(node_id, geom)`` with every node of the other two.
-    The smallest cells hold ``2 ** cell_bits`` nodes.
-    """
+
+def _largest_cell(edges: DataFrame, bits: int) -> int:
+    return edges.groupBy(F.shiftright("dst", bits)).count().agg(F.max("count")).first()[0] or 0
+
+
+def _spread(dest_nodes: DataFrame, edges: DataFrame, nodes: DataFrame, k: float, limit_s: float,
+            cell_bits: int, most_edges: float) -> DataFrame:
     ensure_checkpoint_dir(nodes.sparkSession)
     places = _numbered(nodes).checkpoint()
-    last = places.agg(F.max("place")).first()[0] or 0
     from_place, to_place = (places.select(F.col("node").alias(c), F.col("place").alias(f"_{c}")) for c in ("src", "dst"))
     graph = edges.join(from_place, "src").join(to_place, "dst").select(
         F.col("_src").alias("src"), F.col("_dst").alias("dst"), F.col("seconds").alias("sec"),
         F.col("metres").alias("met")).checkpoint()
-    labels = dest_nodes.join(places, "node").select(
+    own = dest_nodes.join(places, "node").select(
         "place", "dest", F.lit(0).cast("long").alias("sec"), F.lit(0).cast("long").alias("met")).checkpoint()
-    bits, below = cell_bits, []
+    if _largest_cell(graph, cell_bits) > most_edges:
+        labels = k_cheapest(own.withColumnRenamed("place", "node"), graph.withColumnsRenamed(
+            {"sec": "seconds", "met": "metres"}), k, hops=1).withColumnRenamed("node", "place")
+        return labels.join(places, "place").select("node", "dest", "sec", "met")
+    arrived, awake, ways = own.limit(0), own, graph
     while True:
-        inside = F.shiftright("src", bits) == F.shiftright("dst", bits)
-        inner, across = graph.where(inside), graph.where(~inside)
-        largest = inner.groupBy(F.shiftright("src", bits)).count().agg(F.max("count")).first()[0] or 0
-        if largest > most_edges:
-            labels = k_cheapest(labels.withColumnRenamed("place", "node"), graph.withColumnsRenamed(
-                {"sec": "seconds", "met": "metres"}), k, hops=1).select(F.col("node").alias("place"), "dest", "sec", "met")
-            break
-        if last >> bits == 0:
-            labels = _search(labels, inner, bits, k).checkpoint()
+        handed_on = _search(awake, ways, cell_bits, k, limit_s, outside=True)
+        now = _best(arrived.unionByName(handed_on), k).checkpoint()
+        new = now.join(arrived, ["place", "dest", "sec", "met"], "left_anti")
+        cells = new.select(F.shiftright("place", cell_bits).alias("cell")).distinct().checkpoint()
+        arrived = now
+        if cells.isEmpty():
             break
-        below.append((labels, inner, bits))
-        border = across.select(F.explode(F.array("src", "dst")).alias("place")).distinct().checkpoint()
-        shortcuts = (inner.groupBy(F.shiftright("src", bits).alias("cell"))
-                     .cogroup(border.groupBy(F.shiftright("place", bits).alias("cell")))
-                     .applyInPandas(_cell_shortcuts, "src long, dst long, sec long, met long"))
-        labels = _search(labels, inner, bits, k).join(border, "place", "left_semi").checkpoint()
-        graph = across.unionByName(shortcuts).checkpoint()
-        bits += FAN_BITS
-    for own, inner, bits in reversed(below):
-        labels = _search(own.unionByName(labels), inner, bits, k).checkpoint()
+        awake, ways = (df.join(F.broadcast(cells), F.shiftright(place, cell_bits) == F.col("cell"), "left_semi")
+                       for df, place in ((own.unionByName(arrived), "place"), (graph, "dst")))
+    labels = _search(own.unionByName(arrived), graph, cell_bits, k, limit_s, outside=False)
     return labels.join(places, "place").select("node", "dest", "sec", "met")
 
 
+def k_cheapest_by_cells(dest_nodes: DataFrame, edges: DataFrame, nodes: DataFrame, k: int,
+                        cell_bits: int = 14, most_edges: int = 1_000_000) -> DataFrame:
+    """Per node, the k cheapest destinations ``(node, dest, sec, met)``, ties by metres, then lower dest.
+
+    ``dest_nodes``: ``(dest, node)``; ``edges``: ``(src, dst, seconds, metres)`` with positive
+    seconds, travelled src to dst; ``nodes``: ``(node_id, geom)`` with every node of the other two.
+    A cell holds ``2 ** cell_bits`` nodes.
+    """
+    return _spread(dest_nodes, edges, nodes, k, math.inf, cell_bits, most_edges)
+
+
 def with_next_node(labels: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``nxt``, the smallest next node on a cheapest way to ``dest``; null at the destination."""
     ahead = (edges.select(F.col("src").alias("node"), F.col("dst").alias("nxt"), "seconds", "metres")

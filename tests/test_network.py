@@ -129,3 +129,20 @@ def test_exposure_counts_the_segments_of_every_cheapest_route(spark, small):
     assert rows and len(rows) == len(origins)
     assert {(at[r.src], at[r.dst]): (r.origins, r.households) for r in rows} == {
         s: (n, households[s]) for s, n in origins.items()}
+
+
+def test_cells_stay_small_on_a_large_network(spark, monkeypatch):
+    def whole_network(*args, **kwargs):
+        raise AssertionError("a cell outgrew its limit")
+
+    monkeypatch.setattr("sitefeatures.operators.road_cells.k_cheapest", whole_network)
+    side = 24
+    nodes = spark.createDataFrame([(n, (n % side / 100, n // side / 100)) for n in range(side * side)],
+                                  "node_id long, geom struct<x:double,y:double>")
+    edges = [(a, b, 1, 5) for a in range(side * side) for b in (a + 1, a - 1, a + side, a - side)
+             if 0 <= b < side * side and (abs(a - b) == side or a // side == b // side)]
+    e = spark.createDataFrame(edges, "src long, dst long, seconds long, metres long")
+    stores = spark.createDataFrame([("corner", 0), ("middle", side * side // 2 + side // 2)], "dest string, node long")
+    got = {(r.node, r.dest): r.sec for r in k_cheapest_by_cells(stores, e, nodes, 2, cell_bits=6, most_edges=300).collect()}
+    assert got == {(n, dest): abs(n % side - at % side) + abs(n // side - at // side)
+                   for n in range(side * side) for dest, at in (("corner", 0), ("middle", side * side // 2 + side // 2))}
