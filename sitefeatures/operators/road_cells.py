@@ -12,7 +12,7 @@ spreads costs through whole cells:
 The number of rounds is that of cells which a cheapest route crosses. Destinations are usually
 spread over the map, so few routes cross many. A cell is searched by one task, which holds no more
 than the cell's segments and costs. A cell with more than ``most_edges`` segments would be too large; then
-:func:`sitefeatures.operators.network.k_cheapest` searches the network, which holds no cell in one task.
+the searches of :mod:`sitefeatures.operators.network` take over, which hold no cell in one task.
 
 A destination among the k cheapest of a junction is also among the k cheapest of every junction on
 the way there, so keeping k of them everywhere loses nothing.
@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitefeatures.operators.nearest import ROW_BITS, curve_position
-from sitefeatures.operators.network import k_cheapest
+from sitefeatures.operators.network import k_cheapest, within_cost
 from sitefeatures.session import ensure_checkpoint_dir
 
 
@@ -97,7 +97,7 @@ def _largest_cell(edges: DataFrame, bits: int) -> int:
 
 
 def _spread(dest_nodes: DataFrame, edges: DataFrame, nodes: DataFrame, k: float, limit_s: float,
-            cell_bits: int, most_edges: float) -> DataFrame:
+            cell_bits: int, most_edges: int) -> DataFrame:
     ensure_checkpoint_dir(nodes.sparkSession)
     places = _numbered(nodes).checkpoint()
     from_place, to_place = (places.select(F.col("node").alias(c), F.col("place").alias(f"_{c}")) for c in ("src", "dst"))
@@ -107,8 +107,10 @@ def _spread(dest_nodes: DataFrame, edges: DataFrame, nodes: DataFrame, k: float,
     own = dest_nodes.join(places, "node").select(
         "place", "dest", F.lit(0).cast("long").alias("sec"), F.lit(0).cast("long").alias("met")).checkpoint()
     if _largest_cell(graph, cell_bits) > most_edges:
-        labels = k_cheapest(own.withColumnRenamed("place", "node"), graph.withColumnsRenamed(
-            {"sec": "seconds", "met": "metres"}), k, hops=1).withColumnRenamed("node", "place")
+        start, roads = own.withColumnRenamed("place", "node"), graph.withColumnsRenamed({"sec": "seconds", "met": "metres"})
+        labels = (k_cheapest(start, roads, k, hops=1) if limit_s == math.inf else
+                  within_cost(start, roads, limit_s, hops=1).withColumn("met", F.lit(None).cast("long")))
+        labels = labels.withColumnRenamed("node", "place")
         return labels.join(places, "place").select("node", "dest", "sec", "met")
     arrived, awake, ways = own.limit(0), own, graph
     while True:
@@ -136,6 +138,12 @@ def k_cheapest_by_cells(dest_nodes: DataFrame, edges: DataFrame, nodes: DataFram
     return _spread(dest_nodes, edges, nodes, k, math.inf, cell_bits, most_edges)
 
 
+def within_cost_by_cells(dest_nodes: DataFrame, edges: DataFrame, nodes: DataFrame, limit_s: int,
+                         cell_bits: int = 12, most_edges: int = 1_000_000) -> DataFrame:
+    """``(node, dest, sec)``: every node reaching a destination within ``limit_s`` seconds; see :func:`k_cheapest_by_cells`."""
+    return _spread(dest_nodes, edges, nodes, math.inf, limit_s, cell_bits, most_edges).drop("met")
+
+
 def with_next_node(labels: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``nxt``, the smallest next node on a cheapest way to ``dest``; null at the destination."""
     ahead = (edges.select(F.col("src").alias("node"), F.col("dst").alias("nxt"), "seconds", "metres")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitefeatures.operators import network as N
-from sitefeatures.operators.road_cells import k_cheapest_by_cells, with_next_node
+from sitefeatures.operators.road_cells import k_cheapest_by_cells, with_next_node, within_cost_by_cells
 from sitefeatures.plans import layers as L
 from sitefeatures.plans.enrich import combine, load_catalog
 from sitefeatures.plans.outputs import output_dir, worked_out, write_table
@@ -93,8 +93,8 @@ def drive_time_service_areas(spark: SparkSession, root: str, limit_s: int = 600)
     t = Tables(spark, root)
     nodes = t.road_nodes
     store_nodes = N.snap(L.store_points(t), "dest_id", nodes)
-    reach = N.within_cost(store_nodes.select(F.col("dest_id").alias("dest"), F.col("node_id").alias("node")),
-                          usable_edges(t), limit_s)
+    reach = within_cost_by_cells(store_nodes.select(F.col("dest_id").alias("dest"), F.col("node_id").alias("node")),
+                                 usable_edges(t), nodes, limit_s)
     origin_nodes = N.snap(L.origins(t), "origin_id", nodes).select("origin_id", F.col("node_id").alias("node"))
     return origin_nodes.join(reach, "node").select(
         F.col("dest").alias("store_id"), "origin_id", F.col("sec").alias("seconds"))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitefeatures.operators import network as N
-from sitefeatures.operators.road_cells import k_cheapest_by_cells, with_next_node
+from sitefeatures.operators.road_cells import k_cheapest_by_cells, with_next_node, within_cost_by_cells
 from sitefeatures.plans import layers as L, routing
 from sitefeatures.sources.tables import Tables
 
@@ -146,3 +146,19 @@ def test_cells_stay_small_on_a_large_network(spark, monkeypatch):
     got = {(r.node, r.dest): r.sec for r in k_cheapest_by_cells(stores, e, nodes, 2, cell_bits=6, most_edges=300).collect()}
     assert got == {(n, dest): abs(n % side - at % side) + abs(n // side - at // side)
                    for n in range(side * side) for dest, at in (("corner", 0), ("middle", side * side // 2 + side // 2))}
+
+
+@pytest.mark.parametrize("most_edges", [1_000_000, 1])
+def test_service_areas_by_cells_equal_dijkstra(spark, most_edges):
+    rng, side = random.Random(8), 8
+    nodes = [(n, (n % side / 100, n // side / 100)) for n in range(side * side)]
+    edges = [(a, b, rng.choice([1, 2, 3]), 5) for a, _ in nodes for b in (a + 1, a - 1, a + side, a - side)
+             if 0 <= b < side * side and (abs(a - b) == side or a // side == b // side) and rng.random() < 0.9]
+    stores = [("a", 0), ("b", 27), ("c", 27), ("d", 60)]
+    got = within_cost_by_cells(
+        spark.createDataFrame(stores, "dest string, node long"),
+        spark.createDataFrame(edges, "src long, dst long, seconds long, metres long"),
+        spark.createDataFrame(nodes, "node_id long, geom struct<x:double,y:double>"), 7, cell_bits=3, most_edges=most_edges)
+    costs = {n: dijkstra(edges, n) for n, _ in nodes}
+    assert sorted(map(tuple, got.select("node", "dest", "sec").collect())) == sorted(
+        (n, dest, cost[at][0]) for n, cost in costs.items() for dest, at in stores if at in cost and cost[at][0] <= 7)
