@@ -54,12 +54,18 @@ def read_features(spark: SparkSession, path: str, schema: T.StructType, id_colum
     null for a good feature, else the first of 'no geometry', 'bad geometry' (another kind, or
     positions that aren't lists of numbers with two finite ones first) and 'bad value' (a property doesn't fit its
     type; text is never taken for a number). Such rows keep only their id, if that can be read.
-    A file that isn't JSON is an error. Other members and properties are ignored.
+    Files are in UTF-8; one that isn't JSON is an error. Other members and properties are ignored.
     """
     shapes = {POINT.simpleString(): _point, POLYGON.simpleString(): _polygon}
     as_shape = shapes[schema[geometry_column].dataType.simpleString()]
     columns = [f for f in schema if f.name != geometry_column]
-    root = spark.read.schema(ROOT).json(path, multiLine=not lines, mode="FAILFAST")
+    if lines:
+        root = spark.read.schema(ROOT).json(path, mode="FAILFAST")
+    else:
+        # The reader for JSON over many lines goes back to the file for each geometry and each set of properties.
+        text = F.ltrim(F.col("value"), F.lit("\ufeff"))
+        root = spark.read.text(path, wholetext=True).select(
+            F.inline(F.from_json(text, f"ARRAY<STRUCT<{ROOT}>>", {"mode": "FAILFAST"})))
     alone = F.when(F.col("type") == "Feature", F.array(F.struct("geometry", "properties")))
     features = root.select(F.explode(F.coalesce(alone, "features")).alias("f")).select("f.*")
     typed = T.StructType([T.StructField(f.name, f.dataType) for f in columns])

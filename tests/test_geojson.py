@@ -71,3 +71,10 @@ def test_a_file_that_is_not_json_is_an_error(spark, tmp_path):
     (tmp_path / "broken.json").write_text('{"type": "FeatureCollection", "features": [{"type"')
     with pytest.raises(Exception, match="(?i)malformed"):
         read_features(spark, str(tmp_path), SHOPS, "shop").collect()
+
+
+def test_a_byte_order_mark_and_a_list_of_features_are_read(spark, tmp_path):
+    (tmp_path / "marked.json").write_text(json.dumps({"features": [shop(1, [1, 2])]}), encoding="utf-8-sig")
+    (tmp_path / "list.json").write_text(json.dumps([shop(2, [1, 2]), shop(3, [1, 2])]))
+    rows = read_features(spark, str(tmp_path), SHOPS, "shop").collect()
+    assert sorted((r.shop, r.problem) for r in rows) == [(1, None), (2, None), (3, None)]
