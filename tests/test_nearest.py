@@ -65,3 +65,20 @@ def test_few_points_are_measured_for_each_origin(spark):
     origins = points.where("_did % 3 = 0").select("_grp", F.col("_did").alias("_oid"), F.col("_dg").alias("_og"))
     tree = _BoxTree(points)
     assert tree.search(tree.with_reach(origins, 6)).count() < 2000 * 6 * 6
+
+
+def test_copies_on_one_spot_are_not_all_measured(spark):
+    point = "struct<x:double,y:double>"
+    crowd = [(i, (1.0 + i % 2, 1.0)) for i in range(3000)]
+    origins = [(i, (0.1 * i, 1.0)) for i in range(25)]
+    d, o = spark.createDataFrame(crowd, f"dest_id long, geom {point}"), spark.createDataFrame(origins, f"origin_id long, geom {point}")
+    tree = _BoxTree(d.selectExpr("0 AS _grp", "dest_id AS _did", "geom AS _dg"), copies=6)
+    assert tree.search(tree.with_reach(o.selectExpr("0 AS _grp", "origin_id AS _oid", "geom AS _og"), 6)).count() < 25 * 50
+    got = sorted((r["origin_id"], r["rank"], r["dest_id"]) for r in knn(o, d, 6).collect())
+    assert got == sorted(row[:3] for row in brute(origins, crowd, 6))
+
+
+def test_origins_of_one_file_are_ranked_by_several_tasks(spark):
+    points = spark.range(200).selectExpr("id AS origin_id", "id AS dest_id", "named_struct('x', id / 10D, 'y', 1D) AS geom")
+    ranked = knn(points.coalesce(1), points, 3)
+    assert ranked.select(F.spark_partition_id()).distinct().count() > 1
