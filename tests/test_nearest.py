@@ -82,3 +82,12 @@ def test_origins_of_one_file_are_ranked_by_several_tasks(spark):
     points = spark.range(200).selectExpr("id AS origin_id", "id AS dest_id", "named_struct('x', id / 10D, 'y', 1D) AS geom")
     ranked = knn(points.coalesce(1), points, 3)
     assert ranked.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_centres_of_one_file_are_found_by_several_tasks(spark, small):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        centres = L.origins(Tables(spark, small))
+        assert centres.select("geom", F.spark_partition_id().alias("task")).select("task").distinct().count() > 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
