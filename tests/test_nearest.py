@@ -67,6 +67,18 @@ def test_few_points_are_measured_for_each_origin(spark):
     assert tree.search(tree.with_reach(origins, 6)).count() < 2000 * 6 * 6
 
 
+def test_origins_at_the_edge_of_a_town_do_not_measure_whole_towns(spark):
+    rng = random.Random(6)
+    # Made-up towns with wide empty land between them, so that some boxes hold points of two towns.
+    places = [(i, (rng.uniform(0, 4) + 25 * (i % 4), rng.uniform(30, 34))) for i in range(24_000)]
+    points = spark.createDataFrame(places, "_did long, _dg struct<x:double,y:double>").withColumn("_grp", F.lit(0))
+    origins = points.select("_grp", F.col("_did").alias("_oid"), F.col("_dg").alias("_og"))
+    tree = _BoxTree(points)
+    found = tree.search(tree.with_reach(origins, 6), 6).groupBy("_oid").count()
+    assert found.agg(F.min("count")).first()[0] >= 6
+    assert found.agg(F.max("count")).first()[0] < 3000
+
+
 def test_copies_on_one_spot_are_not_all_measured(spark):
     point = "struct<x:double,y:double>"
     crowd = [(i, (1.0 + i % 2, 1.0)) for i in range(3000)]
