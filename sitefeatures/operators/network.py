@@ -20,6 +20,7 @@ so following it gives the lexicographically smallest node sequence.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,6 +49,18 @@ def snap(points: DataFrame, point_id: str, nodes: DataFrame, geom: str = "geom")
     return near.select(point_id, "node_id", F.col("distance_m").alias("snap_m"))
 
 
+def snap_layers(layers: list[tuple[DataFrame, str]], nodes: DataFrame) -> list[DataFrame]:
+    """:func:`snap` for several layers ``(points, id column)`` in one search, so that junctions are sorted only once."""
+    points = reduce(DataFrame.unionByName, [
+        df.select(F.struct(F.lit(i).alias("layer"), F.col(key).cast("string").alias("id")).alias("point"), "geom")
+        for i, (df, key) in enumerate(layers)])
+    ensure_checkpoint_dir(nodes.sparkSession)
+    near = snap(points, "point", nodes).checkpoint()
+    return [near.where(F.col("point.layer") == i).select(
+        F.col("point.id").cast(df.schema[key].dataType).alias(key), "node_id", "snap_m")
+        for i, (df, key) in enumerate(layers)]
+
+
 def _top_k(labels: DataFrame, k: int) -> DataFrame:
     w = Window.partitionBy("node").orderBy("sec", "met", "dest")
     return labels.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")

@@ -4,10 +4,11 @@ Spreading costs junction by junction takes a round for every segment of a route.
 cut into cells of equally many neighbouring junctions, however crowded a place is, and a round
 spreads costs through whole cells:
 
-1. Each cell is searched on its own. What it hands on are the costs of junctions just outside that
-   have a segment into it.
-2. Cells that were handed something new are searched again, until nothing new arrives.
-3. The costs inside all cells are then final and written once.
+1. Each cell is searched on its own. Costs of junctions just outside that have a segment into it
+   are handed on to the cells there.
+2. A cell that was handed something spreads only what is cheaper than the costs found in it before.
+   So a later round costs little more than the few junctions it changes.
+3. When nothing is handed on any more, the best of all costs found are final.
 
 The number of rounds is that of cells which a cheapest route crosses. Destinations are usually
 spread over the map, so few routes cross many. A cell is searched by one task, which holds no more
@@ -48,44 +49,67 @@ def _numbered(nodes: DataFrame) -> DataFrame:
 
 
 def _search_cell(labels: pd.DataFrame, edges: pd.DataFrame, k: float, limit_s: float) -> pd.DataFrame:
-    """Dijkstra's search backwards from all labels of one cell at once, k destinations for each place."""
+    """Dijkstra's search backwards from all ``fresh`` labels of one cell at once, k destinations for each place.
+
+    The other labels were found before. Returned are those that are new or cheaper now.
+    """
     into = defaultdict(list)
     for src, dst, sec, met in zip(*(edges[c].tolist() for c in ("src", "dst", "sec", "met"))):
         into[dst].append((src, sec, met))
     # Numbers in the order of the destinations' ids are faster to compare.
-    dest, ids = pd.factorize(labels["dest"], sort=True)
-    queue = list(zip(labels["sec"].tolist(), labels["met"].tolist(), dest.tolist(), labels["place"].tolist()))
+    numbers, ids = pd.factorize(labels["dest"], sort=True)
+    labels = labels.assign(dest=numbers)
+    # Per place the best label of each destination, and the last of k labels once there are so many.
+    known, last, found = defaultdict(dict), {}, []
+
+    def add(place: int, label: tuple) -> bool:
+        best = known[place]
+        if place in last and label >= last[place] or label[2] in best and label >= best[label[2]]:
+            return False
+        best[label[2]] = label
+        if len(best) > k:
+            del best[last[place][2]]
+        if len(best) == k:
+            last[place] = max(best.values())
+        return True
+
+    def rows(part: pd.DataFrame) -> zip:
+        return zip(*(part[c].tolist() for c in ("sec", "met", "dest", "place")))
+
+    for *label, place in rows(labels[~labels["fresh"]]):
+        add(place, tuple(label))
+    queue = list(rows(labels[labels["fresh"]]))
     heapify(queue)
-    known, found = defaultdict(set), []
     while queue:
-        label = sec, met, dest, place = heappop(queue)
-        seen = known[place]
-        if len(seen) < k and dest not in seen:
-            seen.add(dest)
-            found.append(label)
+        sec, met, dest, place = heappop(queue)
+        if add(place, (sec, met, dest)):
+            found.append((sec, met, dest, place))
             for src, more_sec, more_met in into.get(place, ()):
-                if sec + more_sec <= limit_s and len(there := known[src]) < k and dest not in there:
-                    heappush(queue, (sec + more_sec, met + more_met, dest, src))
+                label = sec + more_sec, met + more_met, dest
+                if label[0] <= limit_s and (src not in last or label < last[src]) and (
+                        dest not in (there := known[src]) or label < there[dest]):
+                    heappush(queue, (*label, src))
     out = pd.DataFrame(found, columns=["sec", "met", "dest", "place"])
     return out.assign(dest=ids.take(out["dest"].astype("int64")))[["place", "dest", "sec", "met"]]
 
 
-def _search(labels: DataFrame, edges: DataFrame, bits: int, k: float, limit_s: float, outside: bool) -> DataFrame:
-    """``(place, dest, sec, met)`` of the places inside each cell, or of those just outside with a segment into it."""
+def _search(labels: DataFrame, edges: DataFrame, bits: int, k: float, limit_s: float) -> DataFrame:
+    """New labels ``(cell, place, dest, sec, met)`` that each cell finds for its places and those just outside."""
     kind = labels.schema["dest"].dataType.simpleString()
 
     def search(cell: tuple, seen: pd.DataFrame, ways: pd.DataFrame) -> pd.DataFrame:
         found = _search_cell(seen, ways, k, limit_s)
-        return found[(found["place"] // 2**bits != cell[0]) == outside]
+        found.insert(0, "cell", cell[0])
+        return found
 
-    return (labels.groupBy(F.shiftright("place", bits).alias("cell"))
-            .cogroup(edges.groupBy(F.shiftright("dst", bits).alias("cell")))
-            .applyInPandas(search, f"place long, dest {kind}, sec long, met long"))
+    return (labels.groupBy("cell").cogroup(edges.groupBy(F.shiftright("dst", bits).alias("cell")))
+            .applyInPandas(search, f"cell long, place long, dest {kind}, sec long, met long"))
 
 
 def _best(labels: DataFrame, k: float) -> DataFrame:
     """The cheapest cost of each place and destination, for the k cheapest destinations of a place."""
-    best = labels.groupBy("place", "dest").agg(F.min(F.struct("sec", "met")).alias("_b")).select("place", "dest", "_b.*")
+    best = (labels.repartition("place").groupBy("place", "dest").agg(F.min(F.struct("sec", "met")).alias("_b"))
+            .select("place", "dest", "_b.*"))
     if k == math.inf:
         return best
     rank = F.row_number().over(Window.partitionBy("place").orderBy("sec", "met", "dest"))
@@ -112,18 +136,18 @@ def _spread(dest_nodes: DataFrame, edges: DataFrame, nodes: DataFrame, k: float,
                   within_cost(start, roads, limit_s, hops=1).withColumn("met", F.lit(None).cast("long")))
         labels = labels.withColumnRenamed("node", "place")
         return labels.join(places, "place").select("node", "dest", "sec", "met")
-    arrived, awake, ways = own.limit(0), own, graph
-    while True:
-        handed_on = _search(awake, ways, cell_bits, k, limit_s, outside=True)
-        now = _best(arrived.unionByName(handed_on), k).checkpoint()
-        new = now.join(arrived, ["place", "dest", "sec", "met"], "left_anti")
-        cells = new.select(F.shiftright("place", cell_bits).alias("cell")).distinct().checkpoint()
-        arrived = now
-        if cells.isEmpty():
-            break
-        awake, ways = (df.join(F.broadcast(cells), F.shiftright(place, cell_bits) == F.col("cell"), "left_semi")
-                       for df, place in ((own.unionByName(arrived), "place"), (graph, "dst")))
-    labels = _search(own.unionByName(arrived), graph, cell_bits, k, limit_s, outside=False)
+    home = F.shiftright("place", cell_bits)
+    fresh = own.select(home.alias("cell"), "*", F.lit(True).alias("fresh"))
+    new = _search(fresh, graph, cell_bits, k, limit_s).checkpoint()
+    found = new
+    while not (handed_on := new.where(F.col("cell") != home)).isEmpty():
+        fresh = handed_on.withColumn("cell", home).withColumn("fresh", F.lit(True))
+        awake = F.broadcast(fresh.select("cell").distinct())
+        before = found.join(awake, "cell", "left_semi").withColumn("fresh", F.lit(False))
+        ways = graph.join(awake, F.shiftright("dst", cell_bits) == F.col("cell"), "left_semi")
+        new = _search(before.unionByName(fresh), ways, cell_bits, k, limit_s).checkpoint()
+        found = found.unionByName(new)
+    labels = _best(found.where(F.col("cell") == home).drop("cell"), k)
     return labels.join(places, "place").select("node", "dest", "sec", "met")
 
 

@@ -33,17 +33,17 @@ def snap_to_network(spark: SparkSession, root: str) -> DataFrame:
             .unionByName(s.select(F.lit("store").alias("kind"), "*")))
 
 
-def _ranked_by_network(t: Tables, dests: DataFrame, dest_id: str, k: int,
-                       payload: list[str] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _ranked_by_network(t: Tables, dests: DataFrame, dest_id: str, k: int, payload: list[str] | None = None,
+                       snapped: list[DataFrame] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Rank destinations per origin by road cost.
 
     Returns (ranked, labels, origin_nodes): ``ranked`` is ``(origin_id, rank,
-    dest_id, seconds, metres, *payload)``.
+    dest_id, seconds, metres, *payload)``. ``snapped`` holds the origins' and the destinations'
+    nodes if they are known.
     """
     payload = payload or []
     nodes = t.road_nodes
-    origin_nodes = N.snap(L.origins(t), "origin_id", nodes).persist()
-    dest_nodes = N.snap(dests.select(dest_id, "geom"), dest_id, nodes)
+    origin_nodes, dest_nodes = snapped or N.snap_layers([(L.origins(t), "origin_id"), (dests, dest_id)], nodes)
     labels = worked_out(k_cheapest_by_cells(
         dest_nodes.select(F.col(dest_id).alias("dest"), F.col("node_id").alias("node")), usable_edges(t), nodes, k))
     w = Window.partitionBy("origin_id").orderBy("sec", "met", "dest")

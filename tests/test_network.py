@@ -2,11 +2,13 @@ import heapq
 import random
 from collections import Counter
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from sitefeatures.operators import network as N
-from sitefeatures.operators.road_cells import k_cheapest_by_cells, with_next_node, within_cost_by_cells
+from sitefeatures.operators.road_cells import (
+    _search_cell, k_cheapest_by_cells, with_next_node, within_cost_by_cells)
 from sitefeatures.plans import layers as L, routing
 from sitefeatures.sources.tables import Tables
 
@@ -162,3 +164,13 @@ def test_service_areas_by_cells_equal_dijkstra(spark, most_edges):
     costs = {n: dijkstra(edges, n) for n, _ in nodes}
     assert sorted(map(tuple, got.select("node", "dest", "sec").collect())) == sorted(
         (n, dest, cost[at][0]) for n, cost in costs.items() for dest, at in stores if at in cost and cost[at][0] <= 7)
+
+
+def test_cell_spreads_only_what_is_cheaper_than_before():
+    # A road of 100 places towards place 0; everything on it is known but for a new, cheaper way in at place 98.
+    edges = pd.DataFrame([(n + 1, n, 1, 1) for n in range(99)], columns=["src", "dst", "sec", "met"])
+    columns = ["place", "dest", "sec", "met", "fresh"]
+    known = pd.DataFrame([(n, "a", n, n, False) for n in range(100)], columns=columns)
+    arrived = pd.DataFrame([(98, "b", 5, 5, True), (50, "c", 60, 60, True)], columns=columns)
+    found = _search_cell(pd.concat([known, arrived]), edges, 1, float("inf"))
+    assert sorted(found.itertuples(index=False, name=None)) == [(98, "b", 5, 5), (99, "b", 6, 6)]
