@@ -121,9 +121,12 @@ def training_table_by_network(spark: SparkSession, root: str, k: int = K, comp_k
                               brand: str = L.BRAND, out_path: str | None = None) -> DataFrame:
     """The training table with stores and competitors ranked by road travel cost."""
     t = Tables(spark, root)
-    st, _, _ = _ranked_by_network(t, L.store_points(t), "dest_id", k)
-    comps = L.competitor_points(t, brand)
-    cp, _, _ = _ranked_by_network(t, comps, "comp_dest_id", comp_k, payload=["comp_brand_name"])
+    stores, comps = L.store_points(t), worked_out(L.competitor_points(t, brand))
+    origin_nodes, store_nodes, comp_nodes = N.snap_layers(
+        [(L.origins(t), "origin_id"), (stores, "dest_id"), (comps, "comp_dest_id")], t.road_nodes)
+    st, _, _ = _ranked_by_network(t, stores, "dest_id", k, snapped=[origin_nodes, store_nodes])
+    cp, _, _ = _ranked_by_network(t, comps, "comp_dest_id", comp_k, payload=["comp_brand_name"],
+                                  snapped=[origin_nodes, comp_nodes])
     st_slots = slots(st, ["origin_id"], {"dest_id": "dest_id", "seconds": "seconds", "metres": "metres"}, k)
     cp_slots = slots(cp, ["origin_id"], {"dest_id": "comp_dest_id", "brand_name": "comp_brand_name",
                                          "seconds": "seconds", "metres": "metres"}, comp_k, prefix="comp_")
