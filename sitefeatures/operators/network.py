@@ -154,21 +154,6 @@ def within_cost(dest_nodes: DataFrame, edges: DataFrame, limit_s: int, max_round
     raise RuntimeError(f"network search did not converge in {max_rounds} rounds")
 
 
-def reaching_nodes(target_nodes: DataFrame, edges: DataFrame, max_rounds: int = 100000) -> DataFrame:
-    """``(node)``: every node from which some target node can be reached along directed edges."""
-    rev = edges.select(F.col("dst").alias("node"), F.col("src").alias("from")).distinct().persist()
-    state = _cut(target_nodes.select("node").distinct(), 0)
-    frontier = state
-    for round_no in range(1, max_rounds + 1):
-        cand = frontier.join(rev, "node").select(F.col("from").alias("node")).distinct()
-        new = _cut(cand.join(state, "node", "left_anti"), round_no)
-        if new.isEmpty():
-            return state
-        state = _cut(state.unionByName(new), round_no)
-        frontier = new
-    raise RuntimeError(f"reachability did not converge in {max_rounds} rounds")
-
-
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """``(node_id, component_id)`` with component_id the smallest node id of its component.
 

@@ -168,6 +168,18 @@ def within_cost_by_cells(dest_nodes: DataFrame, edges: DataFrame, nodes: DataFra
     return _spread(dest_nodes, edges, nodes, math.inf, limit_s, cell_bits, most_edges).drop("met")
 
 
+def reaching_nodes_by_cells(target_nodes: DataFrame, edges: DataFrame, nodes: DataFrame,
+                            cell_bits: int = 14, most_edges: int = 1_000_000) -> DataFrame:
+    """``(node)``: every node from which some target node can be reached along directed edges.
+
+    All ways cost nothing here, so a node that was reached once is never visited again.
+    """
+    free = F.lit(0).cast("long")
+    target = target_nodes.select("node").distinct().select(F.lit(0).alias("dest"), "node")
+    ways = edges.select("src", "dst").distinct().select("*", free.alias("seconds"), free.alias("metres"))
+    return _spread(target, ways, nodes, 1, math.inf, cell_bits, most_edges).select("node")
+
+
 def with_next_node(labels: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``nxt``, the smallest next node on a cheapest way to ``dest``; null at the destination."""
     ahead = (edges.select(F.col("src").alias("node"), F.col("dst").alias("nxt"), "seconds", "metres")

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitefeatures.operators import network as N
-from sitefeatures.operators.road_cells import k_cheapest_by_cells, with_next_node, within_cost_by_cells
+from sitefeatures.operators.road_cells import (
+    k_cheapest_by_cells, reaching_nodes_by_cells, with_next_node, within_cost_by_cells)
 from sitefeatures.plans import layers as L
 from sitefeatures.plans.enrich import combine, load_catalog
 from sitefeatures.plans.outputs import output_dir, worked_out, write_table
@@ -104,9 +105,8 @@ def unreachable_origins(spark: SparkSession, root: str) -> DataFrame:
     """Origins from whose road node no store's node can be reached."""
     t = Tables(spark, root)
     nodes = t.road_nodes
-    origin_nodes = N.snap(L.origins(t), "origin_id", nodes)
-    store_nodes = N.snap(L.store_points(t), "dest_id", nodes).select(F.col("node_id").alias("node"))
-    reach = N.reaching_nodes(store_nodes, usable_edges(t))
+    origin_nodes, store_nodes = N.snap_layers([(L.origins(t), "origin_id"), (L.store_points(t), "dest_id")], nodes)
+    reach = reaching_nodes_by_cells(store_nodes.select(F.col("node_id").alias("node")), usable_edges(t), nodes)
     return (origin_nodes.join(reach.select(F.col("node").alias("node_id")), "node_id", "left_anti")
             .select("origin_id", "node_id"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sitefeatures.operators import network as N
 from sitefeatures.operators.road_cells import (
-    _search_cell, k_cheapest_by_cells, with_next_node, within_cost_by_cells)
+    _search_cell, k_cheapest_by_cells, reaching_nodes_by_cells, with_next_node, within_cost_by_cells)
 from sitefeatures.plans import layers as L, routing
 from sitefeatures.sources.tables import Tables
 
@@ -174,3 +174,13 @@ def test_cell_spreads_only_what_is_cheaper_than_before():
     arrived = pd.DataFrame([(98, "b", 5, 5, True), (50, "c", 60, 60, True)], columns=columns)
     found = _search_cell(pd.concat([known, arrived]), edges, 1, float("inf"))
     assert sorted(found.itertuples(index=False, name=None)) == [(98, "b", 5, 5), (99, "b", 6, 6)]
+
+
+@pytest.mark.parametrize("most_edges", [1_000_000, 3])
+def test_reaching_nodes_by_cells_follow_one_way_streets(spark, most_edges):
+    nodes = spark.createDataFrame([(n, (n / 100, 0.0)) for n in range(12)], "node_id long, geom struct<x:double,y:double>")
+    # One way towards 0, but for the segment from 7 to 6, which is missing; 9 and 10 form a circle of their own.
+    ways = [(n + 1, n, 1, 1) for n in range(11) if n != 6] + [(9, 10, 1, 1), (3, 2, 2, 2)]
+    edges = spark.createDataFrame(ways, "src long, dst long, seconds long, metres long")
+    found = reaching_nodes_by_cells(spark.createDataFrame([(0,), (0,)], "node long"), edges, nodes, 2, most_edges)
+    assert sorted(r["node"] for r in found.collect()) == list(range(7))
